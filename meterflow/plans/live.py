@@ -129,3 +129,25 @@ def run_rate_load_test(
 ) -> StreamingQuery:
     """Start the load-test stream into ``sink``; the caller stops it."""
     return append_stream(rate_load_stream(spark, rows_per_second), sink, checkpoint, trigger)
+
+
+def replay_live_windows(
+    spark: SparkSession,
+    source: str,
+    sink: str,
+    checkpoint: str,
+    max_files_per_batch: int | None = 1,
+) -> DataFrame:
+    """Work off the live event files of ``source`` one batch per file, then stop.
+
+    Files are taken in arrival (modification time) order. Each batch moves the
+    watermark to its greatest event time less 10 minutes; a later row whose
+    one-minute window already ended by the watermark is dropped, with no side
+    output. Restarting with the same checkpoint resumes after the last file
+    taken. Returns the sink table: closed windows, mean and row count per site.
+    """
+    pin_utc(spark)
+    events = live_events(spark, source, "*.parquet", max_files_per_batch)
+    stats = windowed_stats(events, ("site_id",), "event_ts")
+    drain(stats, sink, checkpoint)
+    return read_table(spark, sink).select("window", "site_id", "avg_consumption_kw", "nb_readings")
