@@ -68,10 +68,10 @@ def hash_unit(seed: int, purpose: str, *keys: str | Column) -> Column:
     Unlike ``rand`` or ``sample``, it does not change with partitioning, so a
     sample or split taken with it is the same on every rerun. The first eight hex
     digits of ``md5("seed:purpose:key1|key2|...")`` are read as an unsigned
-    32-bit integer and divided by 2^32. Different purposes give independent
-    draws for the same row.
+    32-bit integer and divided by 2^32; a NULL key is written as ``\\N``.
+    Different purposes give independent draws for the same row.
     """
-    parts = [F.coalesce(_col(k).cast("string"), F.lit("\u0000")) for k in keys]
+    parts = [F.coalesce(_col(k).cast("string"), F.lit("\\N")) for k in keys]
     text = F.concat(F.lit(f"{seed}:{purpose}:"), F.concat_ws("|", *parts))
     head = F.substring(F.md5(text), 1, 8)
     return F.conv(head, 16, 10).cast("double") / F.lit(float(2**32))
