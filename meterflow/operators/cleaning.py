@@ -45,8 +45,15 @@ def rejected_readings(
 
 
 def _first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence) -> DataFrame:
+    """The row of each key that has no predecessor in ``order``.
+
+    Written as "no previous row" rather than ``row_number() == 1``: for the
+    latter Spark adds a per-task top-1 step before the shuffle, which sorts
+    every task's rows but removes little when repeats are rare, as with
+    readings. Here rows are sorted once, after the shuffle by key.
+    """
     w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+    return df.withColumn("_prev", F.lag(F.lit(1)).over(w)).where(F.col("_prev").isNull()).drop("_prev")
 
 
 def dedup_lowest(
@@ -60,8 +67,7 @@ def dedup_lowest(
     Ties on the value go to the earliest ``tie_breakers``, so reruns keep the
     same row. Apply after validation, so an invalid row never displaces a valid
     one. The key includes the timestamp, so even a very busy site is spread over
-    many tasks, and Spark keeps only each task's first row per key before the
-    shuffle.
+    many tasks.
     """
     present = [c for c in tie_breakers if c in df.columns]
     order = [F.col(value).asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in present]

@@ -43,7 +43,7 @@ def run_to_table(spark: SparkSession, job: str, stream: DataFrame) -> DataFrame:
     folder = run_folder(spark, job)
     sink, checkpoint = f"{folder}/table", f"{folder}/checkpoint"
     drain(stream, sink, checkpoint)
-    return read_table(spark, sink)
+    return read_table(spark, sink, stream.schema)
 
 
 def run_live_minute_means(
@@ -150,4 +150,4 @@ def replay_live_windows(
     events = live_events(spark, source, "*.parquet", max_files_per_batch)
     stats = windowed_stats(events, ("site_id",), "event_ts")
     drain(stats, sink, checkpoint)
-    return read_table(spark, sink).select("window", "site_id", "avg_consumption_kw", "nb_readings")
+    return read_table(spark, sink, stats.schema).select("window", "site_id", "avg_consumption_kw", "nb_readings")

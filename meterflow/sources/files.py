@@ -22,7 +22,7 @@ def scan_file(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
     return spark.read.schema(schema).parquet(path)
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def read_table(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
     """Read a table written by these jobs; partition folders become columns.
 
     With a schema, columns missing from older files read as NULL, which is how a
