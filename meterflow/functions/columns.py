@@ -24,11 +24,13 @@ def valid_reading(
 ) -> Column:
     """True for a non-NULL, non-NaN value in ``[lo, hi)``; never NULL.
 
-    Spark orders NaN above every number, so ``NaN < hi`` is already false; the
-    explicit NaN test keeps the rule readable and independent of that ordering.
+    A NULL value makes the first term false and so the whole conjunction false,
+    which keeps the predicate two-valued and lets the NULL and range tests reach
+    the Parquet scan as pushed filters. Spark orders NaN above every number, so
+    ``NaN < hi`` is already false; the explicit NaN test keeps the rule readable.
     """
     v = _col(value)
-    return F.coalesce(v.isNotNull() & ~F.isnan(v) & (v >= F.lit(lo)) & (v < F.lit(hi)), F.lit(False))
+    return v.isNotNull() & ~F.isnan(v) & (v >= F.lit(lo)) & (v < F.lit(hi))
 
 
 def invalid_reading(
