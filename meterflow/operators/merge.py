@@ -75,3 +75,24 @@ def replace_entities(
     """Rows of unaffected entities from ``old_rows``, plus ``new_rows`` for affected ones."""
     kept = old_rows.join(affected, key, "left_anti")
     return kept.unionByName(new_rows.join(affected, key, "left_semi"))
+
+
+def correction_summary(before: DataFrame, updates: DataFrame, keys: Sequence[str] = READING_KEY) -> DataFrame:
+    """Per site: kept readings the updates change, and by how much.
+
+    ``before`` and ``updates`` hold one row per key. A key counts when both have
+    it with different values; the change is measured in kW.
+    """
+    old = before.select(*keys, F.col("consumption_kw").alias("_old"))
+    new = updates.select(*keys, F.col("consumption_kw").alias("_new"))
+    change = F.abs(F.col("_new") - F.col("_old"))
+    return (
+        old.join(new, list(keys), "inner")
+        .where(F.col("_new") != F.col("_old"))
+        .groupBy("site_id")
+        .agg(
+            F.count(F.lit(1)).alias("nb_corrected"),
+            F.avg(change).alias("mean_abs_change_kw"),
+            F.max(change).alias("max_abs_change_kw"),
+        )
+    )

@@ -196,3 +196,9 @@ def clock_lag_features(spark: SparkSession, tables_dir: str) -> DataFrame:
         "lag_24h",
         "rolling_avg_24h",
     )
+
+
+def quality_code_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality codes of the late batch per UTC reading date: rows and share of the day."""
+    pin_utc(spark)
+    return quality.quality_code_mix(inputs.late_readings(spark, tables_dir))
