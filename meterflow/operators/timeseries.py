@@ -144,6 +144,34 @@ def entity_time_grid(
     )
 
 
+def land_site_grid(
+    entities: DataFrame,
+    value: Column,
+    root: str,
+    start: dt.datetime,
+    days: int = 14,
+    step_minutes: int = 15,
+    key: str = "site_id",
+) -> None:
+    """Append one reading per entity and grid time into ``year=/month=/day=`` folders.
+
+    ``value`` is the caller's expression for ``consumption_kw``; it may use the
+    entity's columns (such as ``base_load_kw``) and ``reading_ts``. Entity
+    columns other than the key are not written. The grid expands each entity
+    row in place, so the work is spread over the entities' partitions.
+    """
+    from meterflow.functions import date_parts
+    from meterflow.sources.tables import append_partitioned
+
+    n = days * (1440 // step_minutes)
+    step = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(step_minutes))
+    first = F.lit(start)
+    times = F.sequence(first, first + step * F.lit(n - 1), step)
+    grid = entities.withColumn("reading_ts", F.explode(times))
+    readings = grid.select(key, "reading_ts", value.cast("double").alias("consumption_kw"))
+    append_partitioned(readings.withColumns(date_parts("reading_ts")), root, ("year", "month", "day"))
+
+
 def observed_hours(readings: DataFrame, key: str = "site_id", ts: str = "reading_ts") -> DataFrame:
     """Distinct (key, hour) pairs that have at least one reading."""
     return readings.select(key, hour_bucket(ts).alias("reading_hour")).distinct()
@@ -156,6 +184,26 @@ def hourly_per_site(
     return time_rollup(readings, (key,), ts, value)
 
 
+def lowest_hourly_per_site(
+    valid: DataFrame, key: str = "site_id", ts: str = "reading_ts", value: str = "consumption_kw"
+) -> DataFrame:
+    """Per (site, hour): mean, peak and count of the lowest value of each timestamp.
+
+    Rows are shuffled once, by site and hour. Keeping the lowest value per
+    timestamp groups by (site, hour, timestamp) and the rollup by (site, hour),
+    so both reuse that partitioning, and a later join on (site, hour) does too.
+    The busiest site is spread over its hours.
+    """
+    hour = hour_bucket(ts).alias("reading_hour")
+    placed = valid.select(key, hour, ts, value).repartition(key, "reading_hour")
+    kept = placed.groupBy(key, "reading_hour", ts).agg(F.min(value).alias(value))
+    return kept.groupBy(key, "reading_hour").agg(
+        F.avg(value).alias("avg_consumption_kw"),
+        F.max(value).alias("peak_consumption_kw"),
+        F.count(F.lit(1)).alias("nb_readings"),
+    )
+
+
 def gap_filled_hourly(hourly: DataFrame, key: str = "site_id") -> DataFrame:
     """Hourly rows on each site's complete grid, from its first to its last hour.
 

@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.operators import profiles, quality, timeseries
+from meterflow.operators.cleaning import valid_readings
 from meterflow.plans import inputs
 from meterflow.plans.layers import clean_silver, features_frame, hourly_frame
 from meterflow.session import pin_utc, run_folder
@@ -160,14 +161,18 @@ def stale_sites(
 
 
 def missing_hours_per_site(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per site: hours without a clean reading between its first and last hour."""
-    valid = profiles.lowest_per_key(_readings(spark, tables_dir))
+    """Per site: hours without a clean reading between its first and last hour.
+
+    Whether an hour has a kept reading does not depend on which duplicate is
+    kept, so the hours come straight from the valid rows.
+    """
+    valid = valid_readings(_readings(spark, tables_dir))
     return timeseries.hour_coverage(timeseries.observed_hours(valid))
 
 
 def outage_periods(spark: SparkSession, tables_dir: str, min_hours: int = 2) -> DataFrame:
     """Runs of at least ``min_hours`` consecutive hours with no clean reading."""
-    valid = profiles.lowest_per_key(_readings(spark, tables_dir))
+    valid = valid_readings(_readings(spark, tables_dir))
     return timeseries.hour_gaps(timeseries.observed_hours(valid), "site_id", min_hours)
 
 
@@ -179,8 +184,8 @@ def site_time_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gap_filled_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-site hourly figures on the complete grid from first to last hour."""
-    kept = profiles.lowest_per_key(_readings(spark, tables_dir))
-    return timeseries.gap_filled_hourly(timeseries.hourly_per_site(kept))
+    valid = valid_readings(_readings(spark, tables_dir))
+    return timeseries.gap_filled_hourly(timeseries.lowest_hourly_per_site(valid))
 
 
 def clock_lag_features(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from meterflow.sources.files import (
     scan_evolving,
     scan_file,
     scan_partitioned,
+    scan_table,
     stack_by_name,
     table_path,
 )
@@ -28,6 +29,7 @@ __all__ = [
     "scan_evolving",
     "scan_file",
     "scan_partitioned",
+    "scan_table",
     "stack_by_name",
     "table_path",
 ]

@@ -22,6 +22,11 @@ def scan_file(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
     return spark.read.schema(schema).parquet(path)
 
 
+def scan_table(spark: SparkSession, name: str) -> DataFrame:
+    """Read a catalog table by its qualified name (``catalog.schema.table``)."""
+    return spark.table(name)
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
     """Read a table written by these jobs; partition folders become columns.
 

@@ -100,3 +100,28 @@ def test_compaction_keeps_rows_and_sorts_files_by_site(spark):
     per_file = after.withColumn("_f", F.input_file_name()).groupBy("_f").agg(F.collect_list("site_id").alias("s"))
     for r in per_file.collect():
         assert r["s"] == sorted(r["s"])
+
+
+def test_site_grid_is_landed_by_day(spark):
+    from meterflow.operators.timeseries import land_site_grid
+
+    root = _folder()
+    entities = sites(spark, [("A", "residential", "north", 2.0, None), ("B", "commercial", "west", 5.0, None)])
+    land_site_grid(entities, F.col("base_load_kw") * 2, root, ts(2), days=2, step_minutes=60)
+    back = scan_partitioned(spark, root, READING_SCHEMA)
+    assert back.count() == 2 * 48
+    assert as_set(back.groupBy("site_id").agg(F.max("consumption_kw")), "site_id", "max(consumption_kw)") == [
+        ("A", 4.0),
+        ("B", 10.0),
+    ]
+    assert back.select("year", "month", "day").distinct().count() == 2
+
+
+def test_catalog_tables_by_name(spark):
+    from meterflow.sources import scan_table
+
+    path = _folder() + "/cat"
+    df = spark.createDataFrame([("A", 1.0)], "site_id string, v double")
+    name = "meterflow_test_sites_" + os.path.basename(os.path.dirname(path)).replace("-", "_")
+    replace_table(df, path, name=name)
+    assert as_set(scan_table(spark, name)) == [("A", 1.0)]
