@@ -150,3 +150,52 @@ def stale_sites(
         .where(F.col("last_valid_ts").isNull() | (F.col("silent_hours") > F.lit(float(max_silence_hours))))
         .select("site_id", "last_valid_ts", "silent_hours")
     )
+
+
+def load_factor(silver: DataFrame) -> DataFrame:
+    """Per site and UTC date: mean over peak load, and the first hour reaching the peak.
+
+    A load factor near 1 means a flat profile; near 0, a spiky one. Days whose
+    peak is 0 have a NULL factor.
+    """
+    day = F.to_date("reading_ts").alias("reading_date")
+    peak_order = F.struct(F.col("consumption_kw"), -F.unix_micros("reading_ts"))
+    return (
+        silver.groupBy("site_id", day)
+        .agg(
+            F.avg("consumption_kw").alias("avg_consumption_kw"),
+            F.max("consumption_kw").alias("peak_consumption_kw"),
+            F.max_by(hour_bucket("reading_ts"), peak_order).alias("peak_hour"),
+        )
+        .withColumn(
+            "load_factor",
+            F.when(F.col("peak_consumption_kw") > 0, F.col("avg_consumption_kw") / F.col("peak_consumption_kw")),
+        )
+        .select("site_id", "reading_date", "avg_consumption_kw", "peak_consumption_kw", "load_factor", "peak_hour")
+    )
+
+
+def voltage_profile(readings: DataFrame, sites: DataFrame, broadcast_sites: bool) -> DataFrame:
+    """Per region and UTC date: rows, rows without voltage, mean, lowest and highest voltage.
+
+    Readings are counted per site and day before the join, so the join sees one
+    row per site and day; a site listed in several regions counts in each.
+    """
+    per_site = readings.groupBy("site_id", F.to_date("reading_ts").alias("reading_date")).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_if(F.col("voltage_v").isNull()).alias("_missing"),
+        F.sum("voltage_v").alias("_sum"),
+        F.count("voltage_v").alias("_n"),
+        F.min("voltage_v").alias("_min"),
+        F.max("voltage_v").alias("_max"),
+    )
+    regions = sites.select("site_id", "region")
+    side = F.broadcast(regions) if broadcast_sites else regions
+    joined = per_site.join(side, "site_id", "left")
+    return joined.groupBy("region", "reading_date").agg(
+        F.sum("_rows").cast("bigint").alias("nb_rows"),
+        F.sum("_missing").cast("bigint").alias("nb_without_voltage"),
+        (F.sum("_sum") / F.sum("_n")).alias("mean_voltage_v"),
+        F.min("_min").alias("min_voltage_v"),
+        F.max("_max").alias("max_voltage_v"),
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterflow.operators import profiles, quality, timeseries
 from meterflow.operators.cleaning import valid_readings
 from meterflow.plans import inputs
-from meterflow.plans.layers import clean_silver, features_frame, hourly_frame
+from meterflow.plans.layers import broadcastable, clean_silver, features_frame, hourly_frame
 from meterflow.session import pin_utc, run_folder
 from meterflow.sources import read_table, replace_table
 
@@ -207,3 +207,15 @@ def quality_code_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality codes of the late batch per UTC reading date: rows and share of the day."""
     pin_utc(spark)
     return quality.quality_code_mix(inputs.late_readings(spark, tables_dir))
+
+
+def site_load_factor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site and UTC date of clean readings: mean, peak, load factor and peak hour."""
+    return profiles.load_factor(_silver(spark, tables_dir))
+
+
+def voltage_profile_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Supply voltage of the late batch per region and UTC date, with rows lacking it."""
+    pin_utc(spark)
+    sites = inputs.sites(spark, tables_dir)
+    return profiles.voltage_profile(inputs.late_readings(spark, tables_dir), sites, broadcastable(sites))
