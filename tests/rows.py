@@ -23,5 +23,25 @@ def sites(spark, rows):
     return spark.createDataFrame(rows, SITE_SCHEMA)
 
 
+def _order(row):
+    return tuple((0, "") if v is None else (1, repr(v)) for v in row)
+
+
 def as_set(df, *cols):
-    return sorted(tuple(r) for r in df.select(*cols).collect()) if cols else sorted(tuple(r) for r in df.collect())
+    """The rows as a sorted list of tuples, NULLs first; a multiset comparison."""
+    rows = df.select(*cols).collect() if cols else df.collect()
+    return sorted((tuple(r) for r in rows), key=_order)
+
+
+def assert_close_rows(left, right, rel=1e-9):
+    """Same multiset of rows, floats equal within ``rel`` (summation order may differ)."""
+    import math
+
+    assert len(left) == len(right)
+    for a, b in zip(left, right):
+        assert len(a) == len(b)
+        for x, y in zip(a, b):
+            if isinstance(x, float) and isinstance(y, float):
+                assert math.isclose(x, y, rel_tol=rel, abs_tol=1e-12) or (math.isnan(x) and math.isnan(y)), (a, b)
+            else:
+                assert x == y, (a, b)
