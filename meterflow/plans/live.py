@@ -21,7 +21,7 @@ from meterflow.schemas import LIVE_SCHEMA, READING_SCHEMA
 from meterflow.session import pin_utc, run_folder
 from meterflow.sources import read_table
 from meterflow.streaming.aggregations import drop_redeliveries, windowed_mean, windowed_stats, with_lateness
-from meterflow.streaming.sinks import append_stream, drain
+from meterflow.streaming.sinks import append_stream, drain, use_rocksdb_state
 from meterflow.streaming.sources import file_stream, rate_source, site_key, to_readings
 
 LIVE_GLOB = f"{inputs.LIVE}.parquet"
@@ -47,10 +47,21 @@ def run_to_table(spark: SparkSession, job: str, stream: DataFrame) -> DataFrame:
 
 
 def run_live_minute_means(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, trigger: str = "30 seconds"
+    spark: SparkSession,
+    source: str,
+    sink: str,
+    checkpoint: str,
+    trigger: str = "30 seconds",
+    rocksdb_state: bool = False,
 ) -> StreamingQuery:
-    """Start the continuous one-minute aggregation of live events; returns the query."""
+    """Start the continuous one-minute aggregation of live events; returns the query.
+
+    With ``rocksdb_state`` the window state lives in RocksDB rather than on
+    the JVM heap, for streams with many sites.
+    """
     pin_utc(spark)
+    if rocksdb_state:
+        use_rocksdb_state(spark)
     return append_stream(minute_means(live_events(spark, source, None)), sink, checkpoint, trigger)
 
 

@@ -6,6 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 DEFAULT_TRIGGER = "30 seconds"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark) -> None:
+    """Keep stream state in RocksDB on local disk instead of the executors' JVM heap.
+
+    Use it when the state (open windows times sites, or message ids within the
+    watermark) outgrows memory. It must be set before a query first starts; the
+    checkpoint then records the provider.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
 
 def append_stream(
