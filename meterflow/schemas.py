@@ -67,3 +67,15 @@ HOURLY_KEYS = ("site_id", "site_type", "region", "reading_hour")
 HOURLY_COLUMNS = HOURLY_KEYS + ("avg_consumption_kw", "peak_consumption_kw", "nb_readings")
 FEATURE_NAMES = ("hour_of_day", "day_of_week", "lag_1h", "lag_24h", "rolling_avg_24h")
 FEATURE_COLUMNS = HOURLY_COLUMNS + FEATURE_NAMES
+
+
+def _pick(columns, *schemas: T.StructType) -> T.StructType:
+    fields = {f.name: f for schema in schemas for f in schema.fields}
+    for part in DATE_PARTS:
+        fields[part] = T.StructField(part, T.IntegerType())
+    return T.StructType([fields[c] for c in columns])
+
+
+EVOLVED_SILVER_COLUMNS = SILVER_COLUMNS + ("voltage_v", "quality_code")
+SILVER_SCHEMA = _pick(SILVER_COLUMNS, READING_SCHEMA, SITE_SCHEMA)
+EVOLVED_SILVER_SCHEMA = _pick(EVOLVED_SILVER_COLUMNS, EVOLVED_READING_SCHEMA, SITE_SCHEMA)

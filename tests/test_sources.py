@@ -5,7 +5,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from meterflow.operators.cleaning import with_date_parts
-from meterflow.schemas import DATE_PARTS, READING_SCHEMA, SITE_SCHEMA
+from meterflow.schemas import DATE_PARTS, READING_SCHEMA
 from meterflow.sources import (
     append_partitioned,
     compact_partitions,
