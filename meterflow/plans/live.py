@@ -162,3 +162,14 @@ def replay_live_windows(
     stats = windowed_stats(events, ("site_id",), "event_ts")
     drain(stats, sink, checkpoint)
     return read_table(spark, sink, stats.schema).select("window", "site_id", "avg_consumption_kw", "nb_readings")
+
+
+# Jobs of this module that take (spark, tables folder) and return a DataFrame.
+JOBS = (
+    "stream_minute_means",
+    "replay_minute_means",
+    "stream_dedup_events",
+    "stream_valid_enriched_means",
+    "stream_hourly_rollup",
+    "stream_sliding_means",
+)

@@ -219,3 +219,37 @@ def voltage_profile_by_region(spark: SparkSession, tables_dir: str) -> DataFrame
     pin_utc(spark)
     sites = inputs.sites(spark, tables_dir)
     return profiles.voltage_profile(inputs.late_readings(spark, tables_dir), sites, broadcastable(sites))
+
+
+# Jobs of this module that take (spark, tables folder) and return a DataFrame.
+JOBS = (
+    "quality_report",
+    "invalid_readings_by_site",
+    "reject_rate_by_day",
+    "duplicate_report",
+    "orphan_readings",
+    "duplicate_site_keys",
+    "dedup_rule_disagreement",
+    "rows_per_source_file",
+    "heaviest_sites",
+    "ingest_delay_percentiles",
+    "live_lateness_report",
+    "approx_daily_active_sites",
+    "approx_hourly_percentiles",
+    "daily_site_consumption",
+    "region_hourly_load",
+    "weekday_hour_profile",
+    "peak_reading_per_site",
+    "latest_reading_per_site",
+    "top_sites_by_mean_load",
+    "site_mix",
+    "stale_sites",
+    "missing_hours_per_site",
+    "outage_periods",
+    "site_time_grid",
+    "gap_filled_hourly",
+    "clock_lag_features",
+    "quality_code_mix",
+    "site_load_factor",
+    "voltage_profile_by_region",
+)
