@@ -104,10 +104,15 @@ class Warehouse:
         return self.path("gold_forecast_features")
 
 
+def run_bronze_sites(sites: DataFrame, wh: Warehouse) -> None:
+    """Copy the site dimension unchanged: no trimming, case folding or normalising."""
+    replace_table(sites.select(*SITE_SCHEMA.fieldNames()), wh.bronze_sites)
+
+
 def run_bronze(readings: DataFrame, sites: DataFrame, wh: Warehouse) -> None:
     """Land raw readings and the site dimension unchanged as bronze tables."""
     replace_table(bronze_frame(readings), wh.bronze)
-    replace_table(sites.select(*SITE_SCHEMA.fieldNames()), wh.bronze_sites)
+    run_bronze_sites(sites, wh)
 
 
 def read_bronze(spark: SparkSession, wh: Warehouse) -> DataFrame:
