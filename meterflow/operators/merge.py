@@ -96,3 +96,57 @@ def correction_summary(before: DataFrame, updates: DataFrame, keys: Sequence[str
             F.max(change).alias("max_abs_change_kw"),
         )
     )
+
+
+def _differs(a: F.Column, b: F.Column, rel: float) -> F.Column:
+    """NULL-safe inequality of doubles, ignoring differences below ``rel`` relative."""
+    scale = F.greatest(F.lit(1.0), F.abs(a), F.abs(b))
+    far = F.abs(a - b) > F.lit(rel) * scale
+    return F.when(a.isNull() & b.isNull(), F.lit(False)).when(a.isNull() | b.isNull(), F.lit(True)).otherwise(far)
+
+
+def row_changes(
+    before: DataFrame,
+    after: DataFrame,
+    keys: Sequence[str],
+    values: Sequence[str],
+    entity: str = "site_id",
+    rel: float = 1e-9,
+) -> DataFrame:
+    """Per entity: rows after, and rows changed, added or removed between two versions.
+
+    Rows are matched on ``keys``, NULL matching NULL (a site without a region
+    is still one site); a matched row changed when any of ``values`` differs
+    (NULL against a value counts, tiny float differences do not).
+    Entities with no change are left out.
+    """
+    b = before.select(
+        *[F.col(k).alias(f"_bk_{k}") for k in keys],
+        *[F.col(v).alias(f"_b_{v}") for v in values],
+        F.lit(True).alias("_in_b"),
+    )
+    a = after.select(
+        *[F.col(k).alias(f"_ak_{k}") for k in keys],
+        *[F.col(v).alias(f"_a_{v}") for v in values],
+        F.lit(True).alias("_in_a"),
+    )
+    same_key = F.lit(True)
+    for k in keys:
+        same_key = same_key & F.col(f"_bk_{k}").eqNullSafe(F.col(f"_ak_{k}"))
+    both = b.join(a, same_key, "full_outer").withColumn(
+        entity, F.coalesce(F.col(f"_bk_{entity}"), F.col(f"_ak_{entity}"))
+    )
+    in_b, in_a = F.coalesce("_in_b", F.lit(False)), F.coalesce("_in_a", F.lit(False))
+    changed = F.lit(False)
+    for v in values:
+        changed = changed | _differs(F.col(f"_b_{v}").cast("double"), F.col(f"_a_{v}").cast("double"), rel)
+    return (
+        both.groupBy(entity)
+        .agg(
+            F.count_if(in_a).alias("nb_feature_rows"),
+            F.count_if(in_a & in_b & changed).alias("nb_changed"),
+            F.count_if(in_a & ~in_b).alias("nb_added"),
+            F.count_if(in_b & ~in_a).alias("nb_removed"),
+        )
+        .where((F.col("nb_changed") + F.col("nb_added") + F.col("nb_removed")) > 0)
+    )
