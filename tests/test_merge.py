@@ -1,5 +1,8 @@
 import tempfile
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from meterflow.operators.cleaning import with_date_parts
 from meterflow.operators.merge import change_summary, latest_valid_updates, merge_rows, replace_entities
 from meterflow.plans.incremental import EVOLVED_SILVER_COLUMNS, enriched_updates, evolved_silver_schema, upsert_silver
@@ -81,3 +84,32 @@ def test_refresh_of_affected_sites_equals_full_rebuild(spark):
     affected = updates.select("site_id").distinct()
     refreshed = replace_entities(old_features, features_frame(hourly_frame(merged.join(affected, "site_id", "left_semi"))), affected)
     assert as_set(refreshed) == as_set(full)
+
+
+keys = st.tuples(st.sampled_from(["A", "B", "Z"]), st.integers(0, 3))
+
+
+@settings(max_examples=8, deadline=None)
+@given(
+    st.lists(st.tuples(keys, st.integers(0, 9)), min_size=1, max_size=12, unique_by=lambda r: r[0]),
+    st.lists(st.tuples(keys, st.integers(-2, 9), st.integers(0, 3)), min_size=0, max_size=12),
+)
+def test_merge_is_idempotent_and_keyed(spark, target_rows, update_rows):
+    target = silver_frame(
+        with_date_parts(readings(spark, [(s, ts(2, h), float(v), ts(2, 5), "f") for (s, h), v in target_rows])),
+        _sites(spark),
+        True,
+    )
+    late = _late(spark, [(s, ts(2, h), float(v), ts(20, a), f"g{a}", None, None) for (s, h), v, a in update_rows])
+    updates = enriched_updates(late, _sites(spark))
+    once = merge_rows(target, updates).select(*EVOLVED_SILVER_COLUMNS)
+    twice = merge_rows(once, updates).select(*EVOLVED_SILVER_COLUMNS)
+    assert as_set(once) == as_set(twice)
+    valid_updates = {}
+    for (s, h), v, a in update_rows:
+        if v >= 0 and (valid_updates.get((s, h)) is None or (a, -v) > valid_updates[(s, h)][0]):
+            valid_updates[(s, h)] = ((a, -v), float(v))
+    expected = {k: float(v) for k, v in target_rows}
+    expected.update({k: v for k, (_, v) in valid_updates.items()})
+    got = {(r["site_id"], r["reading_ts"].hour): r["consumption_kw"] for r in once.collect()}
+    assert got == expected
