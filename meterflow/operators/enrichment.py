@@ -58,7 +58,11 @@ def salted_enrich(
     salt, the rest once. Joining on (key, salt) then matches every fact row with
     exactly the dimension rows it would have met unsalted, so repeated keys
     still multiply and unknown keys still get NULLs. Only the hot keys' rows are
-    copied, so the dimension grows by ``len(hot_keys) * salts`` rows at most.
+    copied: each dimension row of a hot key gains ``salts - 1`` copies.
+
+    The join is hinted as a shuffle hash join on (key, salt): both sides are
+    partitioned by the pair, so a hot key's fact rows land in ``salts``
+    different tasks, and the dimension side is the one held in memory.
     """
     _check_clash(facts, dims, [on])
     if salts < 1:
