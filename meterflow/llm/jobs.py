@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.llm.packing import pack, token_pieces
+from meterflow.llm.quality import judge_quality
 from meterflow.llm.sharding import assign_shards
 from meterflow.llm.tokens import count_tokens
 from meterflow.llm.urls import Rule, judge_urls
@@ -56,3 +57,16 @@ def document_shards(spark: SparkSession, tables: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Text statistics of every document, and whether it is worth keeping.
+
+    Short and repetitive documents fail at once; learned rules judge the rest.
+    """
+    judged = judge_quality(_documents(spark, tables), spark.read.parquet(f"{tables}/labels.parquet"))
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        failed.alias("base_failed"), (~failed & F.col("bad_by_rule").isNull()).alias("kept"), "bad_by_rule",
+    )

@@ -7,12 +7,13 @@ A word is a maximal run of bytes other than space and 0x09 to 0x0D. Words are ha
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 4 << 20
+#: Small enough for the arrays of a block to stay in the processor's cache.
+BLOCK_BYTES = 128 << 10
 _BASE = 0x9E3779B97F4A7C15 | 5
 _MASK = (1 << 64) - 1
 
@@ -27,9 +28,17 @@ _powers: dict[str, np.ndarray] = {}
 def mix(x: np.ndarray, salt: int = 0) -> np.ndarray:
     """Scramble 64-bit values so that every input bit reaches every output bit."""
     x = x + np.uint64((0x632BE59BD9B4E019 * (salt + 1)) & _MASK)
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
+    x ^= x >> np.uint64(30)
+    x *= np.uint64(0xBF58476D1CE4E5B9)
+    x ^= x >> np.uint64(27)
+    x *= np.uint64(0x94D049BB133111EB)
+    x ^= x >> np.uint64(31)
+    return x
+
+
+def owned(keys: np.ndarray, per_owner: np.ndarray) -> np.ndarray:
+    """Keys that are equal only if both the key and its owner are; owner i has the next ``per_owner[i]`` keys."""
+    return keys ^ np.repeat(mix(np.arange(len(per_owner), dtype=np.uint64), 5), per_owner)
 
 
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -50,6 +59,7 @@ class Block:
     first: int
     data: np.ndarray
     offsets: np.ndarray
+    sums: dict[bool, np.ndarray] = field(default_factory=dict, repr=False)
 
     def __len__(self) -> int:
         return len(self.offsets) - 1
@@ -83,6 +93,17 @@ class Words:
     bounds: np.ndarray
 
 
+def run_sums(block: Block, starts: np.ndarray, ends: np.ndarray, fold_case: bool) -> np.ndarray:
+    """Hashes of the byte runs ``data[starts[i]:ends[i]]``, equal for equal runs wherever they lie."""
+    up, down = _power_tables(len(block.data) + 1)
+    sums = block.sums.get(fold_case)
+    if sums is None:
+        sums = np.zeros(len(block.data) + 1, dtype=np.uint64)
+        np.cumsum((_folded_values if fold_case else _values)[block.data] * up[: len(block.data)], out=sums[1:])
+        block.sums[fold_case] = sums
+    return mix((sums[ends] - sums[starts]) * down[starts])
+
+
 def words(block: Block, fold_case: bool = False) -> Words:
     """Hash every word of a block. ``fold_case`` treats A-Z as a-z."""
     data, offsets = block.data, block.offsets
@@ -95,11 +116,7 @@ def words(block: Block, fold_case: bool = False) -> Words:
     after[offsets] = False
     starts = np.flatnonzero(inside & ~before[:-1])
     ends = np.flatnonzero(inside & ~after[1:]) + 1
-    up, down = _power_tables(len(data) + 1)
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum((_folded_values if fold_case else _values)[data] * up[: len(data)], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * down[starts])
-    return Words(hashes, starts, ends, np.searchsorted(starts, offsets))
+    return Words(run_sums(block, starts, ends, fold_case), starts, ends, np.searchsorted(starts, offsets))
 
 
 def shingles(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
