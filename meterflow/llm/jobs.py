@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterflow.llm.fingerprints import learn_lexicon, likeness, text_fingerprints
+from meterflow.llm.language import identify_languages, learn_languages
+from meterflow.llm.neighbours import map_with_next
 from meterflow.llm.packing import pack, token_pieces
 from meterflow.llm.quality import judge_quality
 from meterflow.llm.sharding import assign_shards
@@ -70,3 +76,52 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & F.col("bad_by_rule").isNull()).alias("kept"), "bad_by_rule",
     )
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """The language of every document, by a model that learns from three quarters of them."""
+    docs = _documents(spark, tables)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = learn_languages(docs.where(~held_out))
+    return identify_languages(docs.select("doc_id", "text", held_out.alias("held_out")), model).drop("text")
+
+
+def edited(text: str, other: str) -> str:
+    """``text`` with its last half replaced by as many characters from the start of ``other``."""
+    half = len(text) // 2
+    return text[: len(text) - half] + other[:half]
+
+
+def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
+    """Fingerprints of every document, and how they respond to an edit.
+
+    Each document is also fingerprinted with its last half replaced by text of the next one.
+    """
+    docs = _documents(spark, tables)
+    lexicon = learn_lexicon(docs)
+
+    def convert(ids: pa.Array, texts: pa.Array, following: pa.Array) -> pa.RecordBatch:
+        changed = [edited(a, b) for a, b in zip(texts.to_pylist(), following.to_pylist())]
+        own = text_fingerprints(texts, lexicon)
+        other = text_fingerprints(pa.array(changed, pa.string()), lexicon)
+        after = own[1:] + text_fingerprints(following.slice(len(following) - 1), lexicon)
+        for i in pc.indices_nonzero(pc.not_equal(texts.slice(1), following.slice(0, len(texts) - 1))).to_pylist():
+            after[i] = text_fingerprints(following.slice(i, 1), lexicon)[0]
+        return pa.RecordBatch.from_arrays(
+            [
+                ids,
+                pc.utf8_length(texts).cast(pa.int64()),
+                pa.array([hashlib.sha256(t.encode()).hexdigest() for t in changed], pa.string()),
+                pa.array(own, pa.string()),
+                pa.array(other, pa.string()),
+                pa.array([likeness(a, b) for a, b in zip(own, other)], pa.float64()),
+                pa.array([likeness(a, b) for a, b in zip(own, after)], pa.float64()),
+            ],
+            ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"],
+        )
+
+    schema = (
+        "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+        "near_edited double, near_next double"
+    )
+    return map_with_next(docs, convert, schema)
