@@ -16,6 +16,7 @@ from meterflow.llm.neighbours import map_with_next
 from meterflow.llm.packing import pack, token_pieces
 from meterflow.llm.quality import judge_quality
 from meterflow.llm.sharding import assign_shards
+from meterflow.llm.similarity import link_similar
 from meterflow.llm.tokens import count_tokens
 from meterflow.llm.urls import Rule, judge_urls
 
@@ -125,3 +126,8 @@ def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
         "near_edited double, near_next double"
     )
     return map_with_next(docs, convert, schema)
+
+
+def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents connected by links of 90 % similarity of their 3-word shingles."""
+    return link_similar(_documents(spark, tables), shingle_words=3, percent=90)
