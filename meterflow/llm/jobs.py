@@ -14,6 +14,7 @@ from meterflow.llm.fingerprints import learn_lexicon, likeness, text_fingerprint
 from meterflow.llm.language import identify_languages, learn_languages
 from meterflow.llm.neighbours import map_with_next
 from meterflow.llm.packing import pack, token_pieces
+from meterflow.llm.passages import remove_repeats
 from meterflow.llm.quality import judge_quality
 from meterflow.llm.sharding import assign_shards
 from meterflow.llm.similarity import link_similar
@@ -131,3 +132,13 @@ def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents connected by links of 90 % similarity of their 3-word shingles."""
     return link_similar(_documents(spark, tables), shingle_words=3, percent=90)
+
+
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """What remains of every document without passages of 100 bytes that occur earlier."""
+    cut = remove_repeats(_documents(spark, tables).select("doc_id", "text"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
+    return cut.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
