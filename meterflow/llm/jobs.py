@@ -15,6 +15,7 @@ from meterflow.llm.language import identify_languages, learn_languages
 from meterflow.llm.neighbours import map_with_next
 from meterflow.llm.packing import pack, token_pieces
 from meterflow.llm.passages import remove_repeats
+from meterflow.llm.pieces import decode_pieces, encode_pieces
 from meterflow.llm.quality import judge_quality
 from meterflow.llm.sharding import assign_shards
 from meterflow.llm.similarity import link_similar
@@ -37,20 +38,20 @@ def _documents(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/documents.parquet")
 
 
-def _byte_bpe() -> str:
+def byte_bpe_path() -> str:
     """The byte-level BPE file in the folder that the environment names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
     """All documents as token pieces, packed into sequences of at most 2048 tokens."""
-    pieces = token_pieces(_documents(spark, tables), _byte_bpe(), SEQUENCE_TOKENS)
+    pieces = token_pieces(_documents(spark, tables), byte_bpe_path(), SEQUENCE_TOKENS)
     return pack(pieces, "length", SEQUENCE_TOKENS)
 
 
 def document_token_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Bytes and tokens of every document, marking those above 1024 tokens."""
-    return count_tokens(_documents(spark, tables), _byte_bpe(), CONTEXT_TOKENS)
+    return count_tokens(_documents(spark, tables), byte_bpe_path(), CONTEXT_TOKENS)
 
 
 def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
@@ -142,3 +143,13 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """SentencePiece ids of every document, and whether decoding them restores the text."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = _documents(spark, tables).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    decoded = decode_pieces(encode_pieces(docs, model), model)
+    return decoded.select(
+        "doc_id", "ids", F.size("ids").cast("long").alias("n_pieces"), (F.col("decoded") == F.col("text")).alias("restored")
+    )

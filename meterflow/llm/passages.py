@@ -298,13 +298,15 @@ def _repeated_spans(strings: DataFrame) -> DataFrame:
     )
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", as_text: bool = False
+) -> DataFrame:
     """Remove every byte that a 100-byte string covers which also starts earlier in the corpus.
 
     Earlier means in a document with a smaller id, or at a smaller position of the same one. Strings
     are compared as they stand in the input. All columns stay, and these are added: ``n_bytes`` (of the
     text), ``spans`` (the removed ``start`` and ``stop`` positions, sorted and apart) and ``kept`` (the remaining
-    bytes, which may break characters). A null text counts as empty. Null ids come first, and
+    bytes, which may break characters; ``as_text`` makes it a string without broken ones). A null text counts as empty. Null ids come first, and
     equal ids are ordered by a hash. Rows equal in id and text are one document listed twice and
     are treated alike.
     """
@@ -342,17 +344,18 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 starts = [*(s["start"] for s in merged), len(data)]
                 sizes.append(len(data))
                 spans.append(merged)
-                kept.append(b"".join(data[a:b] for a, b in zip(ends, starts)))
+                rest = b"".join(data[a:b] for a, b in zip(ends, starts))
+                kept.append(rest.decode(errors="ignore") if as_text else rest)
             yield pa.RecordBatch.from_arrays(
                 [
                     *batch.columns[: len(fields)],
                     pa.array(sizes, pa.int64()),
                     pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))),
-                    pa.array(kept, pa.binary()),
+                    pa.array(kept, pa.string() if as_text else pa.binary()),
                 ],
                 [*(f.name for f in fields), "n_bytes", "spans", "kept"],
             )
 
     span = T.StructType([T.StructField("start", T.LongType()), T.StructField("stop", T.LongType())])
-    added = [("n_bytes", T.LongType()), ("spans", T.ArrayType(span)), ("kept", T.BinaryType())]
+    added = [("n_bytes", T.LongType()), ("spans", T.ArrayType(span)), ("kept", T.StringType() if as_text else T.BinaryType())]
     return joined.mapInArrow(cut, T.StructType([*fields, *(T.StructField(*f) for f in added)]))
