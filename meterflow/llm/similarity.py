@@ -1,9 +1,10 @@
 """Exact Jaccard links between documents, found by routing and signature trees.
 
 Documents are compared as sets of word shingles; equal sets count once. The hash range is cut
-into segments so that two similar sets must agree on at least one whole segment. Sets that agree
-on a segment form candidate clusters. Each cluster is searched with a signature tree, which
-compares sets only where token bitmaps and sizes leave enough room for the overlap.
+into segments so that two similar sets must agree on at least one whole segment. The sets that agree
+on a segment are searched with a signature tree, which pairs them only where token bitmaps and
+sizes leave enough room for the overlap. What it connects forms a cluster, and a second tree over
+each cluster compares the sets themselves.
 """
 
 from __future__ import annotations
@@ -106,29 +107,44 @@ def _signed(x: np.ndarray | list[int]) -> pa.Array:
     return pa.array(np.asarray(x, dtype=np.uint64).view(np.int64))
 
 
+def signature(own: np.ndarray) -> bytes:
+    """A bitmap of a set's hashes, with at least two bits for each up to a bound."""
+    bits = 1 << int(np.clip(np.ceil(np.log2(2 * len(own))), 9, 14))
+    row = np.zeros(bits, dtype=bool)
+    row[(own % np.uint64(bits)).astype(np.int64)] = True
+    return np.packbits(row).tobytes()
+
+
+def _same_width(signs: list[bytes]) -> np.ndarray:
+    """The bitmaps as rows of 64-bit words, wider ones folded to the width of the narrowest."""
+    width = min(map(len, signs))
+    return np.stack(
+        [np.bitwise_or.reduce(np.frombuffer(s, dtype=np.uint64).reshape(-1, width // 8), axis=0) for s in signs]
+    )
+
+
 class SignatureTree:
-    """Sets of one cluster in a hierarchy of token bitmaps and size ranges, with their links.
+    """Sets of one group in a hierarchy of token bitmaps and size ranges, with their links.
+
+    Without the ``sets`` themselves, every pair that its bitmaps and sizes allow counts as linked.
 
     Leaves hold ``LEAF`` sets. A node holds the combined bitmap of its sets, their size range and the
     largest number of shingles that a set has beyond its bits. The search visits pairs of nodes
     and skips those that cannot overlap enough or are linked already.
     """
 
-    def __init__(self, sets: list[np.ndarray], labels: list[int], threshold: Threshold):
-        order = sorted(range(len(sets)), key=lambda i: (labels[i], int(sets[i][0]), len(sets[i])))
-        self.order, self.sets, self.threshold = order, [sets[i] for i in order], threshold
-        self.parent = list(range(len(sets)))
+    def __init__(
+        self, signs: list[bytes], sizes: list[int], labels: list[int], threshold: Threshold,
+        sets: list[np.ndarray] | None = None,
+    ):
+        order = sorted(range(len(signs)), key=lambda i: (labels[i], signs[i][:32], sizes[i]))
+        self.order, self.threshold = order, threshold
+        self.sets = [sets[i] for i in order] if sets else None
+        self.parent = list(range(len(signs)))
         first: dict[int, int] = {}
         for i, k in enumerate(order):
             self.parent[i] = first.setdefault(labels[k], i)
-        sizes = np.array([len(s) for s in self.sets])
-        bits = 1 << int(np.clip(np.ceil(np.log2(4 * np.median(sizes))), 8, 14))
-        signs = np.zeros((len(sets), bits // 8), dtype=np.uint8)
-        for i, s in enumerate(self.sets):
-            row = np.zeros(bits, dtype=bool)
-            row[(s % np.uint64(bits)).astype(np.int64)] = True
-            signs[i] = np.packbits(row)
-        signs = signs.view(np.uint64)
+        sizes, signs = np.array(sizes)[order], _same_width([signs[i] for i in order])
         self.levels = [(signs, sizes, sizes, sizes - np.bitwise_count(signs).sum(axis=1, dtype=np.int64))]
         while len(self.levels[-1][0]) > 1:
             signs, low, high, excess = self.levels[-1]
@@ -179,10 +195,10 @@ class SignatureTree:
                 return
         if level == 0:
             if a != b:
-                x, y = self.sets[a], self.sets[b]
-                at = np.searchsorted(y, x)
-                shared = int((y[np.minimum(at, len(y) - 1)] == x).sum())
-                if self.threshold.linked(len(x), len(y), shared):
+                if self.sets:
+                    x, y = self.sets[a], self.sets[b]
+                    shared = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
+                if not self.sets or self.threshold.linked(len(x), len(y), shared):
                     self.parent[self._root(a)] = self._root(b)
                     self.found.append((a, b))
             return
@@ -232,97 +248,98 @@ def _without(own: np.ndarray, common: np.ndarray) -> np.ndarray:
     return own[common[np.minimum(np.searchsorted(common, own), len(common) - 1)] != own]
 
 
-def _candidate_links(docs: DataFrame, size: int, percent: int, common: np.ndarray, buckets: int) -> DataFrame:
-    """Links ``a``, ``b`` that connect all sets which share a segment key."""
-
-    def first_of_key(keys: np.ndarray, nodes: np.ndarray):
-        """For sorted keys: where each begins, and links of its nodes to the smallest one."""
-        order = np.lexsort((nodes, keys))
-        keys, nodes = keys[order], nodes[order]
-        begins = np.concatenate([[True], keys[1:] != keys[:-1]])
-        smallest = nodes[np.flatnonzero(begins)][np.cumsum(begins) - 1]
-        links = np.unique(np.stack([nodes, smallest], axis=1)[smallest != nodes].view("u8,u8"))
-        return keys[begins], nodes[begins], links.view(np.uint64).reshape(-1, 2)
+def _segment_groups(docs: DataFrame, size: int, percent: int, common: np.ndarray, buckets: int) -> DataFrame:
+    """The different sets (``cluster``, ``node``) that share a segment key; equal groups are named alike."""
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, nodes = [], []
+            keys, nodes = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
             for own in shingle_sets(batch.column(0), size):
                 if len(own):
                     keys.append(segment_keys(_without(own, common), len(own), percent))
                     nodes.append(np.full(len(keys[-1]), _set_hash(own), dtype=np.uint64))
-            if not keys or not sum(map(len, keys)):
-                continue
-            key, node, links = first_of_key(np.concatenate(keys), np.concatenate(nodes))
+            key, node = np.concatenate(keys), np.concatenate(nodes)
+            first = np.unique(key ^ mix(node), return_index=True)[1]
+            first = first[np.argsort(key[first])]
+            key, node = key[first], node[first]
             target = (key >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
             cuts = np.searchsorted(target, np.arange(buckets + 1))
             used = np.flatnonzero(np.diff(cuts))
-            rows = [(int(i), key[cuts[i] : cuts[i + 1]], node[cuts[i] : cuts[i + 1]]) for i in used]
-            rows.append((int(used[0]), np.zeros(0, np.uint64), links.ravel()))
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array([r[0] for r in rows], pa.int64()),
-                    pa.array([r[1].tobytes() for r in rows], pa.binary()),
-                    pa.array([r[2].tobytes() for r in rows], pa.binary()),
+                    pa.array(used, pa.int64()),
+                    *(pa.array([x[cuts[i] : cuts[i + 1]].tobytes() for i in used], pa.binary()) for x in (key, node)),
                 ],
                 ["bucket", "keys", "nodes"],
             )
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def flush(keys: list, nodes: list, links: list) -> pa.RecordBatch:
-            if keys:
-                links = [*links, first_of_key(np.concatenate(keys), np.concatenate(nodes))[2]]
-            pairs = np.concatenate([x.reshape(-1, 2) for x in links]) if links else np.zeros((0, 2), np.uint64)
+        def flush(keys: list, nodes: list) -> pa.RecordBatch:
+            key, node = (np.concatenate([np.zeros(0, np.uint64), *x]) for x in (keys, nodes))
+            order = np.lexsort((node, key))
+            key, node = key[order], node[order]
+            new = np.concatenate([[True], (key[1:] != key[:-1]) | (node[1:] != node[:-1])])[: len(key)]
+            key, node = key[new], node[new]
+            begins = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])[: len(key)])
+            sizes = np.diff(np.append(begins, len(key)))
+            names = np.add.reduceat(mix(node, 11), begins) if len(begins) else begins.astype(np.uint64)
+            several = np.flatnonzero(sizes > 1)
+            several = several[np.unique(names[several], return_index=True)[1]]
+            chosen = np.zeros(len(begins), dtype=bool)
+            chosen[several] = True
+            kept = np.repeat(chosen, sizes)
             return pa.RecordBatch.from_arrays(
-                [_signed(np.ascontiguousarray(pairs[:, k])) for k in (0, 1)], ["a", "b"]
+                [_signed(np.repeat(names, sizes)[kept]), _signed(node[kept])], ["cluster", "node"]
             )
 
-        current, keys, nodes, links = None, [], [], []
+        current, keys, nodes = None, [], []
         for batch in batches:
             for bucket, k, n in zip(*(c.to_pylist() for c in batch.columns)):
                 if bucket != current:
-                    yield flush(keys, nodes, links)
-                    current, keys, nodes, links = bucket, [], [], []
-                if k:
-                    keys.append(np.frombuffer(k, dtype=np.uint64))
-                    nodes.append(np.frombuffer(n, dtype=np.uint64))
-                else:
-                    links.append(np.frombuffer(n, dtype=np.uint64))
-        yield flush(keys, nodes, links)
+                    yield flush(keys, nodes)
+                    current, keys, nodes = bucket, [], []
+                keys.append(np.frombuffer(k, dtype=np.uint64))
+                nodes.append(np.frombuffer(n, dtype=np.uint64))
+        yield flush(keys, nodes)
 
     return (
         docs.select("text")
         .mapInArrow(route, "bucket long, keys binary, nodes binary")
         .repartition("bucket")
         .sortWithinPartitions("bucket")
-        .mapInArrow(match, "a long, b long")
+        .mapInArrow(match, "cluster long, node long")
+        .distinct()
     )
 
 
 def _links_within(sets: DataFrame, threshold: Threshold) -> DataFrame:
-    """Links between the sets of each ``group`` (columns ``group``, ``node``, ``label`` and ``hashes``)."""
+    """Links between the sets of each ``group`` (columns ``group``, ``node``, ``label``, ``n``, ``sign`` and ``hashes``).
+
+    Where ``hashes`` is null, sets are linked as far as their bitmaps allow.
+    """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def flush(rows: dict) -> pa.RecordBatch:
             nodes, pairs = list(rows), []
             if len(rows) > 1:
-                sets = [np.frombuffer(h, dtype=np.uint64) for _, h in rows.values()]
-                pairs = SignatureTree(sets, [label for label, _ in rows.values()], threshold).links()
+                labels, sizes, signs, hashes = zip(*rows.values())
+                sets = [np.frombuffer(h, dtype=np.uint64) for h in hashes] if hashes[0] else None
+                pairs = SignatureTree(signs, sizes, labels, threshold, sets).links()
             return pa.RecordBatch.from_arrays(
                 [pa.array([nodes[p[k]] for p in pairs], pa.int64()) for k in (0, 1)], ["a", "b"]
             )
 
         current, rows = None, {}
         for batch in batches:
-            for group, node, label, hashes in zip(*(c.to_pylist() for c in batch.columns)):
+            for group, node, *values in zip(*(c.to_pylist() for c in batch.columns)):
                 if group != current:
                     yield flush(rows)
                     current, rows = group, {}
-                rows[node] = (label, hashes)
+                rows[node] = values
         yield flush(rows)
 
     return (
-        sets.select("group", "node", "label", "hashes")
+        sets.select("group", "node", "label", "n", "sign", "hashes")
         .repartition("group")
         .sortWithinPartitions("group")
         .mapInArrow(search, "a long, b long")
@@ -334,7 +351,7 @@ def _parts(weight, block: int):
 
 
 def _search_clusters(sets: DataFrame, threshold: Threshold, block: int) -> DataFrame:
-    """All links within clusters, as far as they connect sets (``sets``: ``cluster``, ``node``, ``n``, ``hashes``).
+    """All links within clusters, as far as they connect sets (``sets``: ``cluster``, ``node``, ``n``, ``sign``, ``hashes``).
 
     A cluster of more than ``block`` shingles is dealt to several groups, twice and each time anew.
     That joins most of what belongs together. Then the cluster's largest component, in blocks, meets all
@@ -408,25 +425,40 @@ def link_similar(
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(_set_hash(s), len(s)) for s in shingle_sets(batch.column(2), shingle_words)]
+            found = [
+                (_set_hash(s), len(s), signature(s) if len(s) else None)
+                for s in shingle_sets(batch.column(2), shingle_words)
+            ]
+            nodes, sizes, signs = zip(*found) if found else ((), (), ())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), _signed([f[0] for f in found]), pa.array([f[1] for f in found], pa.int64())],
-                ["id", "text_key", "node", "n"],
+                [
+                    batch.column(0),
+                    batch.column(1),
+                    _signed(nodes),
+                    pa.array(sizes, pa.int64()),
+                    pa.array(signs, pa.binary()),
+                ],
+                ["id", "text_key", "node", "n", "sign"],
             )
 
     rows = stored(
-        source.select("id", "text_key", "text").mapInArrow(measure, f"id {id_type}, text_key long, node long, n long"),
+        source.select("id", "text_key", "text").mapInArrow(measure, f"id {id_type}, text_key long, node long, n long, sign binary"),
         "shingle-counts",
     )
     totals = rows.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     common = _common_shingles(source, shingle_words, totals[0])
     buckets = 1 + totals[1] * 3 * (100 - percent) // 100 // BUCKET_KEYS
-    clusters = connected_components(_candidate_links(source, shingle_words, percent, common, buckets))
+    groups = _segment_groups(source, shingle_words, percent, common, buckets)
+    signs = rows.where("n > 0").groupBy("node").agg(F.first("n").alias("n"), F.first("sign").alias("sign"))
+    possible = stored(groups.join(signs, "node").withColumn("hashes", F.lit(None).cast("binary")), "segment-groups")
+    threshold = Threshold(percent)
+    clusters = connected_components(_search_clusters(possible, threshold, block_shingles))
 
     chosen = (
-        rows.groupBy("node").agg(F.min(F.struct("text_key", "id")).alias("row"), F.first("n").alias("n"))
+        rows.groupBy("node")
+        .agg(F.min(F.struct("text_key", "id")).alias("row"), F.first("n").alias("n"), F.first("sign").alias("sign"))
         .join(clusters.withColumnRenamed("component", "cluster"), "node")
-        .select("node", "n", "cluster", "row.*")
+        .select("node", "n", "sign", "cluster", "row.*")
     )
     texts = source.join(
         chosen.withColumnRenamed("id", "chosen id"),
@@ -435,16 +467,16 @@ def link_similar(
 
     def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = pa.array([s.tobytes() for s in shingle_sets(batch.column(3), shingle_words)], pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], sets], ["cluster", "node", "n", "hashes"])
+            sets = pa.array([s.tobytes() for s in shingle_sets(batch.column(4), shingle_words)], pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:4], sets], ["cluster", "node", "n", "sign", "hashes"])
 
     sets = stored(
-        texts.select("cluster", "node", "n", "text").mapInArrow(
-            to_sets, "cluster long, node long, n long, hashes binary"
+        texts.select("cluster", "node", "n", "sign", "text").mapInArrow(
+            to_sets, "cluster long, node long, n long, sign binary, hashes binary"
         ),
         "shingle-sets",
     )
-    found = connected_components(_search_clusters(sets, Threshold(percent), block_shingles))
+    found = connected_components(_search_clusters(sets, threshold, block_shingles))
 
     smallest = rows.where("n > 0").groupBy("node").agg(F.min("id").alias("least"))
     named = smallest.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
