@@ -22,15 +22,17 @@ from meterflow.session import pin_utc, run_folder
 from meterflow.sources import read_table
 from meterflow.streaming.aggregations import drop_redeliveries, windowed_mean, windowed_stats, with_lateness
 from meterflow.streaming.sinks import append_stream, drain, use_rocksdb_state
-from meterflow.streaming.sources import file_stream, rate_source, site_key, to_readings
+from meterflow.streaming.sources import file_stream, rate_source, site_key, table_stream, to_readings
 
-LIVE_GLOB = f"{inputs.LIVE}.parquet"
-READINGS_GLOB = f"{inputs.READINGS}.parquet"
 
+def live_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The live events table as a stream, with the 10-minute watermark on event_ts."""
+    return with_lateness(table_stream(spark, tables_dir, inputs.LIVE, LIVE_SCHEMA), "event_ts")
 
-def live_events(spark: SparkSession, folder: str, glob: str | None = LIVE_GLOB, max_files: int | None = None) -> DataFrame:
-    """Live events of a folder as a stream, with the 10-minute watermark on event_ts."""
-    return with_lateness(file_stream(spark, folder, LIVE_SCHEMA, glob, max_files), "event_ts")
+
+def landed_events(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    """Live events from files that keep arriving in a folder, with the same watermark."""
+    return with_lateness(file_stream(spark, folder, LIVE_SCHEMA, max_files_per_trigger=max_files), "event_ts")
 
 
 def minute_means(events: DataFrame) -> DataFrame:
@@ -62,7 +64,7 @@ def run_live_minute_means(
     pin_utc(spark)
     if rocksdb_state:
         use_rocksdb_state(spark)
-    return append_stream(minute_means(live_events(spark, source, None)), sink, checkpoint, trigger)
+    return append_stream(minute_means(landed_events(spark, source)), sink, checkpoint, trigger)
 
 
 def stream_minute_means(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,7 +77,7 @@ def stream_minute_means(spark: SparkSession, tables_dir: str) -> DataFrame:
 def replay_minute_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw reading files replayed as a stream: closed one-minute means per site."""
     pin_utc(spark)
-    raw = with_lateness(file_stream(spark, tables_dir, READING_SCHEMA, READINGS_GLOB), "reading_ts")
+    raw = with_lateness(table_stream(spark, tables_dir, inputs.READINGS, READING_SCHEMA), "reading_ts")
     out = run_to_table(spark, "replay_minute_means", windowed_mean(raw))
     return out.select("window", "site_id", "avg_consumption_kw")
 
@@ -158,7 +160,7 @@ def replay_live_windows(
     taken. Returns the sink table: closed windows, mean and row count per site.
     """
     pin_utc(spark)
-    events = live_events(spark, source, "*.parquet", max_files_per_batch)
+    events = landed_events(spark, source, max_files_per_batch)
     stats = windowed_stats(events, ("site_id",), "event_ts")
     drain(stats, sink, checkpoint)
     return read_table(spark, sink, stats.schema).select("window", "site_id", "avg_consumption_kw", "nb_readings")
