@@ -26,6 +26,7 @@ TRAINING_DOCUMENTS = 20_000
 #: and it is so many times as frequent among them as among the others.
 TELLING_DOCUMENTS, TELLING_RATIO = 8, 30.0
 START_BYTES = (4, 6)
+SPLIT_SEED = 3
 
 
 def _telling_hashes(block: Block, found: Words) -> list[np.ndarray]:
@@ -223,7 +224,7 @@ def learn_rules(
     the others, where it must reach ``precision``. Learning ends with the first rule that does not.
     """
     rules: list[Rule] = []
-    held_out = np.arange(len(bad)) % 3 == 2
+    held_out = np.random.default_rng(SPLIT_SEED).permutation(len(bad)) % 3 == 2
     left = np.ones(len(bad), dtype=bool)
     while len(rules) < most and (left & bad & ~held_out).sum() >= 5:
         growing, pruning = left & ~held_out, left & held_out

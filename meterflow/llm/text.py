@@ -129,7 +129,7 @@ def shingles(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     counts = np.diff(bounds)
     n = len(hashes)
     sums = np.zeros(n, dtype=np.uint64)
-    for k in range(size):
+    for k in range(min(size, n)):
         sums[: n - k] += mix(hashes[k:], k + 1)
     wanted = np.where(counts >= size, counts - size + 1, np.minimum(counts, 1))
     out_bounds = np.concatenate([[0], np.cumsum(wanted)])
