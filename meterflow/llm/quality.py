@@ -68,7 +68,7 @@ def _repeated_lines(block: Block, inside: np.ndarray) -> np.ndarray:
     breaks = np.flatnonzero(block.data == ord("\n"))
     starts = np.unique(np.concatenate([block.offsets[:-1], breaks + 1]))
     starts = starts[starts < len(block.data)]
-    ends = np.append(starts[1:], len(block.data))
+    ends = np.append(starts[1:], len(block.data))[: len(starts)]
     ends = ends - ((ends > starts) & (block.data[ends - 1] == ord("\n")))
     worded = np.concatenate([[0], np.cumsum(inside)])
     kept = worded[ends] > worded[starts]
