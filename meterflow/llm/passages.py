@@ -25,8 +25,8 @@ LENGTH = 100
 GRAM = 24
 SHALLOW = 16
 #: Grams that one task matches at a time, and bytes whose suffixes it sorts at a time.
-BUCKET_GRAMS = 2_000_000
-SORT_BYTES = 2 << 20
+BUCKET_GRAMS = 1_000_000
+SORT_BYTES = 1 << 20
 #: A gram found in more documents than this is routed by the end of each string as well.
 HOT_DOCUMENTS = 20_000
 _POSITION_BITS = 31
