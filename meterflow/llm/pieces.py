@@ -63,7 +63,10 @@ def decode_pieces(docs: DataFrame, model_path: str, ids_col: str = "ids", text_c
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = _processor(model_path)
         for batch in batches:
-            texts = [model.decode(ids.values.to_pylist()) if ids.is_valid and len(ids) else "" for ids in batch.column(len(fields))]
+            texts = [
+                model.decode(ids.values.drop_null().to_numpy().tolist()) if ids.is_valid and len(ids) else ""
+                for ids in batch.column(len(fields))
+            ]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:-1], pa.array(texts, pa.string())], [*(f.name for f in fields), text_col]
             )
