@@ -14,13 +14,6 @@ from meterflow.operators.cleaning import (
 from tests.rows import as_set, readings, ts
 
 
-def test_range_check_keeps_only_the_valid_value(spark):
-    df = spark.createDataFrame(
-        [("A", 5.0), ("B", -1.0), ("C", None), ("D", 800.0)], "site_id string, consumption_kw double"
-    )
-    assert as_set(valid_readings(df), "site_id") == [("A",)]
-
-
 def test_bounds_of_the_valid_range(spark):
     values = [0.0, 499.99, 500.0, -0.01, float("nan"), float("inf"), None]
     df = spark.createDataFrame([(f"S{i}", v) for i, v in enumerate(values)], "site_id string, consumption_kw double")
