@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,33 +45,30 @@ def enrich(
 def salted_enrich(
     facts: DataFrame,
     dims: DataFrame,
-    hot_keys: Sequence[str],
+    salts: Mapping[str, int],
     on: str = "site_id",
-    salts: int = 16,
     salt_from: Sequence[str] = ("reading_ts",),
 ) -> DataFrame:
-    """The rows of :func:`enrich`, with each hot key spread over ``salts`` tasks.
+    """The rows of :func:`enrich`, with each key in ``salts`` spread over that many tasks.
 
-    A fact row of a hot key gets a salt from a hash of ``salt_from`` (a
+    A fact row of such a hot key gets a salt from a hash of ``salt_from`` (a
     deterministic hash, so a retried task sends every row to the same place);
-    other rows get salt 0. The dimension rows of hot keys are copied once per
-    salt, the rest once. Joining on (key, salt) then matches every fact row with
-    exactly the dimension rows it would have met unsalted, so repeated keys
-    still multiply and unknown keys still get NULLs. Only the hot keys' rows are
-    copied: each dimension row of a hot key gains ``salts - 1`` copies.
+    other rows get salt 0. The dimension rows of a hot key are copied once per
+    salt. Joining on (key, salt) then matches every fact row with exactly the
+    dimension rows it would have met unsalted, so repeated keys still multiply
+    and unknown keys still get NULLs.
 
     The join is hinted as a shuffle hash join on (key, salt): both sides are
-    partitioned by the pair, so a hot key's fact rows land in ``salts``
-    different tasks, and the dimension side is the one held in memory.
+    partitioned by the pair, and the dimension side is the one held in memory.
     """
     _check_clash(facts, dims, [on])
-    if salts < 1:
+    if any(n < 1 for n in salts.values()):
         raise ValueError("salts must be at least 1")
-    hot = F.col(on).isin(list(hot_keys)) if hot_keys else F.lit(False)
-    salt = F.when(hot, F.pmod(F.xxhash64(*[F.col(c) for c in salt_from]), F.lit(salts))).otherwise(F.lit(0))
-    salted_facts = facts.withColumn("_salt", salt.cast("int"))
-    copies = F.when(hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-    salted_dims = dims.withColumn("_salt", F.explode(copies))
+    parts = F.lit(1)
+    if salts:
+        parts = F.coalesce(F.create_map(*[F.lit(x) for pair in salts.items() for x in pair])[F.col(on)], parts)
+    salted_facts = facts.withColumn("_salt", F.pmod(F.xxhash64(*salt_from), parts).cast("int"))
+    salted_dims = dims.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
     return salted_facts.join(salted_dims.hint("shuffle_hash"), [on, "_salt"], "left").drop("_salt")
 
 

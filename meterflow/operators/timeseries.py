@@ -189,14 +189,12 @@ def lowest_hourly_per_site(
 ) -> DataFrame:
     """Per (site, hour): mean, peak and count of the lowest value of each timestamp.
 
-    Rows are shuffled once, by site and hour. Keeping the lowest value per
-    timestamp groups by (site, hour, timestamp) and the rollup by (site, hour),
-    so both reuse that partitioning, and a later join on (site, hour) does too.
-    The busiest site is spread over its hours.
+    Raw rows are first reduced per task to the lowest value of each site and
+    timestamp and shuffled by both, so a hot hour is spread over its
+    timestamps. The rollup then moves one partial row per task, site and hour.
     """
     hour = hour_bucket(ts).alias("reading_hour")
-    placed = valid.select(key, hour, ts, value).repartition(key, "reading_hour")
-    kept = placed.groupBy(key, "reading_hour", ts).agg(F.min(value).alias(value))
+    kept = valid.select(key, hour, ts, value).groupBy(key, "reading_hour", ts).agg(F.min(value).alias(value))
     return kept.groupBy(key, "reading_hour").agg(
         F.avg(value).alias("avg_consumption_kw"),
         F.max(value).alias("peak_consumption_kw"),

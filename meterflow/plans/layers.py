@@ -8,18 +8,24 @@ rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meterflow.operators.cleaning import dedup_lowest, rejected_readings, valid_readings, with_date_parts
 from meterflow.operators.enrichment import enrich, fits_broadcast
-from meterflow.operators.timeseries import forecast_features, time_rollup
+from meterflow.operators.merge import partition_filter
+from meterflow.operators.timeseries import forecast_features, lowest_hourly_per_site, time_rollup
 from meterflow.schemas import (
     BRONZE_COLUMNS,
     DATE_PARTS,
     FEATURE_COLUMNS,
+    FEATURE_SCHEMA,
     HOURLY_COLUMNS,
+    HOURLY_SCHEMA,
     SILVER_COLUMNS,
     SITE_SCHEMA,
 )
@@ -41,7 +47,14 @@ def clean_frame(bronze: DataFrame) -> DataFrame:
 
 
 def silver_frame(bronze: DataFrame, sites: DataFrame, broadcast_sites: bool) -> DataFrame:
-    """Validated, deduplicated readings with the four site attributes."""
+    """Validated, deduplicated readings with the four site attributes.
+
+    A site dimension too large to broadcast is joined by shuffle. Adaptive
+    execution may then split a hot site's partition even where a later step has
+    to shuffle again for it.
+    """
+    if not broadcast_sites:
+        bronze.sparkSession.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
     return enrich(clean_frame(bronze), sites, "site_id", broadcast_sites).select(*SILVER_COLUMNS)
 
 
@@ -70,6 +83,19 @@ def clean_silver(readings: DataFrame, sites: DataFrame) -> DataFrame:
     return silver_frame(bronze_frame(readings), sites, broadcastable(sites))
 
 
+def clean_hourly(readings: DataFrame, sites: DataFrame) -> DataFrame:
+    """The hourly rows of :func:`clean_silver`, aggregated before the site join.
+
+    The join meets one row per site and hour instead of every raw reading, so a
+    hot site is no larger there than any other. A site listed n times with the
+    same type and region still counts each reading n times.
+    """
+    listed = sites.groupBy("site_id", "site_type", "region").agg(F.count(F.lit(1)).alias("_listed"))
+    joined = enrich(lowest_hourly_per_site(valid_readings(readings)), listed, "site_id", broadcastable(sites))
+    times = F.coalesce("_listed", F.lit(1))
+    return joined.withColumn("nb_readings", F.col("nb_readings") * times).select(*HOURLY_COLUMNS)
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """Folders of the layered tables below one root."""
@@ -109,9 +135,14 @@ def run_bronze_sites(sites: DataFrame, wh: Warehouse) -> None:
     replace_table(sites.select(*SITE_SCHEMA.fieldNames()), wh.bronze_sites)
 
 
+def run_bronze_readings(readings: DataFrame, wh: Warehouse) -> None:
+    """Land raw readings unchanged."""
+    replace_table(bronze_frame(readings), wh.bronze)
+
+
 def run_bronze(readings: DataFrame, sites: DataFrame, wh: Warehouse) -> None:
     """Land raw readings and the site dimension unchanged as bronze tables."""
-    replace_table(bronze_frame(readings), wh.bronze)
+    run_bronze_readings(readings, wh)
     run_bronze_sites(sites, wh)
 
 
@@ -123,11 +154,16 @@ def read_bronze_sites(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return read_table(spark, wh.bronze_sites, SITE_SCHEMA)
 
 
+def run_rejected(spark: SparkSession, wh: Warehouse) -> None:
+    """Write the table of rejected readings."""
+    replace_table(rejected_frame(read_bronze(spark, wh)), wh.rejected)
+
+
 def run_silver(spark: SparkSession, wh: Warehouse) -> None:
     """Write the rejected table and the silver table, partitioned by date."""
     bronze = read_bronze(spark, wh)
     sites = read_bronze_sites(spark, wh)
-    replace_table(rejected_frame(bronze), wh.rejected)
+    run_rejected(spark, wh)
     silver = silver_frame(bronze, sites, broadcastable(sites)).hint("rebalance", *DATE_PARTS)
     replace_table(silver, wh.silver, DATE_PARTS)
 
@@ -140,24 +176,46 @@ def read_rejected(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return read_table(spark, wh.rejected).select(*BRONZE_COLUMNS)
 
 
+def write_gold(df: DataFrame, path: str) -> None:
+    """Replace a gold table, partitioned by region.
+
+    A folder name cannot tell an empty region from a missing one, so
+    ``empty_region`` marks the rows whose region is the empty string.
+    """
+    marked = df.withColumn("empty_region", F.col("region") == "")
+    replace_table(marked.hint("rebalance", "region"), path, ("region",))
+
+
+def read_gold_folders(
+    spark: SparkSession, path: str, schema: T.StructType, regions: Sequence[dict] | None = None
+) -> DataFrame:
+    """A gold table as stored, optionally only the given region folders."""
+    stored = read_table(spark, path, T.StructType([*schema.fields, T.StructField("empty_region", T.BooleanType())]))
+    return stored if regions is None else stored.where(partition_filter(regions, ["region"]))
+
+
+def with_empty_regions(stored: DataFrame) -> DataFrame:
+    """Stored gold rows with empty regions restored."""
+    region = F.when(F.col("empty_region"), F.lit("")).otherwise(F.col("region"))
+    return stored.withColumn("region", region).drop("empty_region")
+
+
 def run_gold_hourly(spark: SparkSession, wh: Warehouse) -> None:
     """Write the hourly table, partitioned by region, from the silver table."""
-    hourly = hourly_frame(read_silver(spark, wh)).hint("rebalance", "region")
-    replace_table(hourly, wh.hourly, ("region",))
+    write_gold(hourly_frame(read_silver(spark, wh)), wh.hourly)
 
 
 def read_hourly(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    return read_table(spark, wh.hourly).select(*HOURLY_COLUMNS)
+    return with_empty_regions(read_gold_folders(spark, wh.hourly, HOURLY_SCHEMA)).select(*HOURLY_COLUMNS)
 
 
 def run_gold_features(spark: SparkSession, wh: Warehouse) -> None:
     """Write the feature table, partitioned by region, from the hourly table."""
-    features = features_frame(read_hourly(spark, wh)).hint("rebalance", "region")
-    replace_table(features, wh.features, ("region",))
+    write_gold(features_frame(read_hourly(spark, wh)), wh.features)
 
 
 def read_features(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    return read_table(spark, wh.features).select(*FEATURE_COLUMNS)
+    return with_empty_regions(read_gold_folders(spark, wh.features, FEATURE_SCHEMA)).select(*FEATURE_COLUMNS)
 
 
 def run_batch(readings: DataFrame, sites: DataFrame, wh: Warehouse) -> None:

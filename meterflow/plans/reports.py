@@ -9,11 +9,22 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from meterflow.operators import profiles, quality, timeseries
+from meterflow.operators import demand, layer_checks, profiles, quality, timeseries
 from meterflow.operators.cleaning import valid_readings
 from meterflow.plans import inputs
-from meterflow.plans.layers import broadcastable, clean_silver, features_frame, hourly_frame
+from meterflow.plans.layers import (
+    Warehouse,
+    broadcastable,
+    clean_hourly,
+    clean_silver,
+    features_frame,
+    read_features,
+    read_hourly,
+    read_silver,
+    run_batch,
+)
 from meterflow.session import pin_utc, run_folder
 from meterflow.sources import read_table, replace_table
 
@@ -32,6 +43,10 @@ def _silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_silver(inputs.readings(spark, tables_dir), inputs.sites(spark, tables_dir))
 
 
+def _hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return clean_hourly(_readings(spark, tables_dir), inputs.sites(spark, tables_dir))
+
+
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule violations in readings and sites, written as the report table."""
     report = quality.quality_report(_readings(spark, tables_dir), inputs.sites(spark, tables_dir))
@@ -124,7 +139,7 @@ def region_hourly_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def weekday_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean hourly load per site type, weekday and hour of day."""
-    return profiles.weekday_hour_profile(features_frame(hourly_frame(_silver(spark, tables_dir))))
+    return profiles.weekday_hour_profile(features_frame(_hourly(spark, tables_dir)))
 
 
 def peak_reading_per_site(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -221,6 +236,43 @@ def voltage_profile_by_region(spark: SparkSession, tables_dir: str) -> DataFrame
     return profiles.voltage_profile(inputs.late_readings(spark, tables_dir), sites, broadcastable(sites))
 
 
+def region_daily_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Energy and peak hour per region and UTC date, for purchasing and grid planning."""
+    return demand.region_daily_demand(_hourly(spark, tables_dir))
+
+
+def load_spikes(spark: SparkSession, tables_dir: str, factor: float = 5.0) -> DataFrame:
+    """Valid readings far above the site's usual load at that hour: faults, theft or new machines."""
+    return demand.load_spikes(profiles.lowest_per_key(_readings(spark, tables_dir)), factor)
+
+
+def live_batch_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly load per site in the live stream against the batch readings.
+
+    Shows sites where the paths disagree or one is silent, over the hours that
+    the live events span.
+    """
+    readings, live = _readings(spark, tables_dir), inputs.live_readings(spark, tables_dir)
+    hour = F.unix_seconds(F.date_trunc("hour", "event_ts"))
+    span = live.agg(F.min(hour).alias("first"), (F.max(hour) + 3600).alias("end")).first()
+    covered = (F.col("reading_ts") >= F.timestamp_seconds(F.lit(span["first"]).cast("long"))) & (
+        F.col("reading_ts") < F.timestamp_seconds(F.lit(span["end"]).cast("long"))
+    )
+    batch = timeseries.lowest_hourly_per_site(valid_readings(readings.where(covered)))
+    return demand.reconcile_hours(demand.live_hours(live), batch)
+
+
+def silver_gold_quality_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the daily batch, check the tables it wrote, and store the report."""
+    wh = Warehouse(run_folder(spark, "layer_checks"))
+    sites = inputs.sites(spark, tables_dir)
+    run_batch(_readings(spark, tables_dir), sites, wh)
+    tables = [read(spark, wh) for read in (read_silver, read_hourly, read_features)]
+    report = wh.path("layer_checks")
+    replace_table(layer_checks.check_layers(*tables, sites), report)
+    return read_table(spark, report)
+
+
 # Jobs of this module that take (spark, tables folder) and return a DataFrame.
 JOBS = (
     "quality_report",
@@ -252,4 +304,8 @@ JOBS = (
     "quality_code_mix",
     "site_load_factor",
     "voltage_profile_by_region",
+    "region_daily_demand",
+    "load_spikes",
+    "live_batch_reconciliation",
+    "silver_gold_quality_check",
 )

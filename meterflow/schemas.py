@@ -79,3 +79,19 @@ def _pick(columns, *schemas: T.StructType) -> T.StructType:
 EVOLVED_SILVER_COLUMNS = SILVER_COLUMNS + ("voltage_v", "quality_code")
 SILVER_SCHEMA = _pick(SILVER_COLUMNS, READING_SCHEMA, SITE_SCHEMA)
 EVOLVED_SILVER_SCHEMA = _pick(EVOLVED_SILVER_COLUMNS, EVOLVED_READING_SCHEMA, SITE_SCHEMA)
+
+_HOURLY_FIELDS = [
+    T.StructField("site_id", T.StringType()),
+    T.StructField("site_type", T.StringType()),
+    T.StructField("region", T.StringType()),
+    T.StructField("reading_hour", T.TimestampType()),
+    T.StructField("avg_consumption_kw", T.DoubleType()),
+    T.StructField("peak_consumption_kw", T.DoubleType()),
+    T.StructField("nb_readings", T.LongType()),
+]
+HOURLY_SCHEMA = T.StructType(_HOURLY_FIELDS)
+FEATURE_SCHEMA = T.StructType(
+    _HOURLY_FIELDS
+    + [T.StructField(c, T.IntegerType()) for c in ("hour_of_day", "day_of_week")]
+    + [T.StructField(c, T.DoubleType()) for c in ("lag_1h", "lag_24h", "rolling_avg_24h")]
+)

@@ -8,7 +8,6 @@ folder of their own first.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -86,26 +85,37 @@ def compact_partitions(
     path: str,
     partition_by: Sequence[str],
     cluster_by: Sequence[str],
+    spread_by: Sequence[str] = (),
     rows_per_file: int = 4_000_000,
     fmt: str = "parquet",
 ) -> None:
     """Write ``df`` to ``path`` as few large files per partition, sorted by ``cluster_by``.
 
-    Range partitioning on the partition columns and then the clustering
-    columns gives each task one contiguous slice, so a partition is spread over
-    as few tasks (and files) as its size needs. Within each file rows are
-    ordered by ``cluster_by``, which makes min/max statistics selective for
-    site lookups. ``path`` must not be the folder ``df`` reads from.
+    Each partition gets as many slices as its rows need, but never more than it
+    has files now. A row's slice follows from a hash of ``cluster_by`` and
+    ``spread_by``, so one busy key spreads over all slices of its partition.
+    Within each file rows are ordered by ``cluster_by``, which makes row group
+    statistics selective for site lookups. ``path`` must not be the folder
+    ``df`` reads from.
     """
-    total = df.count()
-    slices = max(1, math.ceil(total / rows_per_file))
-    order = [*partition_by, *cluster_by]
-    laid_out = df.repartitionByRange(slices, *[F.col(c) for c in order]).sortWithinPartitions(*order)
+    sizes = (
+        df.select(*[F.col(c).alias(f"_of_{c}") for c in partition_by], F.input_file_name().alias("_file"))
+        .groupBy(*[f"_of_{c}" for c in partition_by])
+        .agg(F.count(F.lit(1)).alias("_rows"), F.count_distinct("_file").alias("_files"))
+        .withColumn("_slices", F.least(F.ceil(F.col("_rows") / rows_per_file), F.col("_files")))
+        .drop("_rows", "_files")
+    )
+    tasks = max(1, sizes.agg(F.sum("_slices").alias("n")).first()["n"] or 0)
+    same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in partition_by]
+    # One row per partition folder: no more than the driver lists to read the table.
+    sliced = df.join(F.broadcast(sizes), same).withColumn(
+        "_slice", F.pmod(F.xxhash64(*cluster_by, *spread_by), F.col("_slices"))
+    )
+    placed = sliced.repartition(tasks, *partition_by, "_slice").sortWithinPartitions(*partition_by, *cluster_by)
     (
-        _writer(laid_out, partition_by, fmt)
+        _writer(placed.select(df.columns), partition_by, fmt)
         .mode("overwrite")
         .option("partitionOverwriteMode", "static")
-        .option("maxRecordsPerFile", rows_per_file)
         .save(path)
     )
 

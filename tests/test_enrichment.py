@@ -2,7 +2,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterflow.operators.enrichment import enrich, fits_broadcast, hot_keys, salted_enrich
-from tests.plans import plan_text
 from tests.rows import as_set, readings, sites, ts
 
 
@@ -33,18 +32,20 @@ def test_unknown_sites_get_null_and_repeated_keys_multiply(spark):
 @pytest.mark.parametrize("salts", [1, 3, 16])
 def test_salted_join_gives_the_plain_rows(spark, salts):
     facts, dims = _facts(spark), _dims(spark)
-    hot = [r["site_id"] for r in hot_keys(facts, "site_id", 0.5).collect()]
-    assert hot == ["HOT"]
-    assert as_set(salted_enrich(facts, dims, hot, "site_id", salts)) == as_set(enrich(facts, dims))
+    hot = {r["site_id"]: salts for r in hot_keys(facts, "site_id", 0.5).collect()}
+    assert list(hot) == ["HOT"]
+    assert as_set(salted_enrich(facts, dims, hot)) == as_set(enrich(facts, dims))
+    assert as_set(salted_enrich(facts, dims, {})) == as_set(enrich(facts, dims))
 
 
 def test_hot_key_rows_spread_over_salts(spark):
-    facts, dims = _facts(spark), _dims(spark)
-    salted = facts.withColumn("_salt", F.pmod(F.xxhash64("reading_ts"), F.lit(8)))
-    assert salted.where("site_id = 'HOT'").select("_salt").distinct().count() > 1
-    out = salted_enrich(facts, dims, ["HOT"], "site_id", 8)
-    assert "_salt" in plan_text(out, "extended")
-    assert out.count() == 64
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = salted_enrich(_facts(spark), _dims(spark), {"HOT": 8}).withColumn("task", F.spark_partition_id())
+        tasks = [r["count"] for r in out.where("site_id = 'HOT'").groupBy("task").count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(tasks) == 60 and len(tasks) > 2
 
 
 def test_name_clash_is_refused(spark):

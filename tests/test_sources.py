@@ -84,6 +84,17 @@ def test_evolving_scan_fills_new_columns_with_null(spark):
     assert as_set(df, "source_file", "voltage_v", "quality_code") == [("f", None, None), ("g", 230.0, "OK")]
 
 
+def test_compaction_spreads_one_busy_site_without_adding_files(spark):
+    src, dst = _folder() + "/src", _folder() + "/dst"
+    rows = [("HOT", ts(2 + i % 3, i % 24, i % 60), float(i), ts(5), "f") for i in range(900)]
+    replace_table(with_date_parts(readings(spark, rows)).repartition(4), src, DATE_PARTS)
+    before = read_table(spark, src)
+    compact_partitions(before, dst, DATE_PARTS, ("site_id",), ("reading_ts",), rows_per_file=50)
+    after = read_table(spark, dst)
+    assert as_set(after) == as_set(before)
+    assert all(1 < r["nb_files"] <= 4 for r in file_counts(after, DATE_PARTS).collect())
+
+
 def test_compaction_keeps_rows_and_sorts_files_by_site(spark):
     src, dst = _folder() + "/src", _folder() + "/dst"
     rows = [(f"S{i % 7}", ts(2 + i % 3, i % 24), float(i), ts(5), "f") for i in range(300)]
