@@ -19,6 +19,8 @@ SMOOTHING = 0.5
 MAX_STEPS = 12
 #: Neighbouring n-grams share bytes, so this many of them count as one independent observation.
 GRAM_OVERLAP = 3
+#: This share of held-out texts may fit their language worse than the one that sets the margin.
+WORST_SHARE = 0.01
 
 # Bytes other than letters become a space, and A-Z become a-z. Bytes above 0x7F belong to letters.
 _folded = np.full(256, 0x20, dtype=np.uint32)
@@ -38,10 +40,28 @@ def grams(data: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Likelihoods of n-grams: ``table[gram, language]``, each row scaled to a largest value of 1."""
+    """Likelihoods of n-grams: ``table[gram, language]``, each row scaled to a largest value of 1.
+
+    ``background[gram]`` is the likelihood if all n-grams are equally likely, on the scale of the row.
+    """
 
     languages: tuple[str, ...]
     table: np.ndarray
+    background: np.ndarray
+
+    def with_background(self, margin: float) -> LanguageModel:
+        """The model with the background as one more component, named ``und``.
+
+        ``margin`` raises the logarithm of its likelihood. Texts of which it has the largest share
+        are in no learned language.
+        """
+        raised = self.background * np.float32(np.exp(margin))
+        return LanguageModel((*self.languages, UNKNOWN), np.column_stack([self.table, raised]), self.background)
+
+    def advantage(self, found: np.ndarray) -> float:
+        """By how much the languages explain a text better than the background, as mean log-likelihood."""
+        mixed = self.table[found] @ self.proportions(found)
+        return float(np.mean(np.log(mixed) - np.log(self.background[found])))
 
     def proportions(self, found: np.ndarray) -> np.ndarray:
         """The share of each language in a text, by the set of languages that explains it best.
@@ -114,9 +134,39 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
     table = np.full((1 << GRAM_BITS, len(languages)), SMOOTHING)
     table[counts["gram"], np.searchsorted(languages, counts["lang"]) if languages else []] += counts["n"]
     table /= table.sum(axis=0, keepdims=True)
+    background = np.full(len(table), 1 / len(table))
     if languages:
-        table /= table.max(axis=1, keepdims=True)
-    return LanguageModel(languages, table.astype(np.float32))
+        most = table.max(axis=1)
+        table /= most[:, None]
+        background /= most
+    return LanguageModel(languages, table.astype(np.float32), background.astype(np.float32))
+
+
+def background_margin(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> float:
+    """The margin for ``with_background`` at which texts in a labelled language stay.
+
+    A quarter of the labelled texts is held out from a model. The margin is half the advantage over
+    the background that all but the worst of them have, so they keep the other half to spare.
+    """
+    held_out = F.pmod(F.xxhash64(text_col), F.lit(4)) == 2
+    model = learn_languages(labelled.where(~held_out), text_col, lang_col)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(batch.column(0)):
+                found = (grams(block.data[a:b]) for a, b in zip(block.offsets, block.offsets[1:]))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([model.advantage(g) for g in found if len(g)], pa.float64())], ["advantage"]
+                )
+
+    least = (
+        labelled.where(held_out & F.col(lang_col).isin(*model.languages))
+        .select(text_col)
+        .mapInArrow(measure, "advantage double")
+        .agg(F.percentile_approx("advantage", WORST_SHARE, 10_000))
+        .first()[0]
+    )
+    return 0.0 if least is None else min(least, least / 2)
 
 
 def identify_languages(
@@ -125,7 +175,8 @@ def identify_languages(
     """Add the main language of every whole text and its share of the text (0 to 1).
 
     A null text, one without any letter, and every text under a model that has learned no
-    language get ``und`` and 0. All other columns stay.
+    language get ``und`` and 0. A model with a background also gives ``und`` to texts that fit no
+    language, with the background's share. All other columns stay.
     """
     kept = docs.schema.fields
     source = docs.select(*(F.col(f"`{f.name}`") for f in kept), F.col(text_col).alias("judged text"))
