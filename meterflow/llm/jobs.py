@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from meterflow.llm.fingerprints import learn_lexicon, likeness, text_fingerprints
 from meterflow.llm.language import identify_languages, learn_languages
+from meterflow.llm.minhash import near_duplicates
 from meterflow.llm.neighbours import map_with_next
 from meterflow.llm.packing import pack, token_pieces
 from meterflow.llm.passages import remove_repeats
@@ -21,6 +22,7 @@ from meterflow.llm.sharding import assign_shards
 from meterflow.llm.similarity import link_similar
 from meterflow.llm.tokens import count_tokens
 from meterflow.llm.urls import Rule, judge_urls
+from meterflow.llm.vectors import codebook_digest, compress_vectors
 
 SEQUENCE_TOKENS = 2048
 CONTEXT_TOKENS = 1024
@@ -153,3 +155,15 @@ def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
     return decoded.select(
         "doc_id", "ids", F.size("ids").cast("long").alias("n_pieces"), (F.col("decoded") == F.col("text")).alias("restored")
     )
+
+
+def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents connected by links of 80 % similarity of their 2-word shingles; one of each group is kept."""
+    groups = near_duplicates(_documents(spark, tables), shingle_words=2, percent=80)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def vector_codes(spark: SparkSession, tables: str) -> DataFrame:
+    """Codes of four bytes for all embeddings, with their errors and a digest of the codebooks."""
+    coded, codebooks = compress_vectors(spark.read.parquet(f"{tables}/embeddings.parquet"))
+    return coded.withColumn("codebooks_sha256", F.lit(codebook_digest(codebooks)))

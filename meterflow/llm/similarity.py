@@ -19,11 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.llm.components import connected_components
-from meterflow.llm.tables import stored
+from meterflow.llm.tables import dealt, map_batches, stored
 from meterflow.llm.text import blocks, mix, shingles, words
 
-#: Segment keys that one task matches at a time, and shingles that it compares at a time.
-BUCKET_KEYS = 2_000_000
+#: Segment keys that are matched at a time, keys and shingles dealt to one task, and shingles that it compares at a time.
+BUCKET_KEYS = 500_000
+TASK_KEYS = 2_000_000
+TASK_SHINGLES = 4_000_000
 BLOCK_SHINGLES = 4_000_000
 #: Texts from which common shingles are learned (about as many), and in how many of them such a
 #: shingle occurs. Segments leave common shingles out, which changes the work but not the result.
@@ -99,11 +101,11 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
             yield np.unique(hashes[a:b])
 
 
-def _set_hash(own: np.ndarray) -> int:
+def set_hash(own: np.ndarray) -> int:
     return int(mix(own, 3).sum(dtype=np.uint64)) if len(own) else 0
 
 
-def _signed(x: np.ndarray | list[int]) -> pa.Array:
+def signed(x: np.ndarray | list[int]) -> pa.Array:
     return pa.array(np.asarray(x, dtype=np.uint64).view(np.int64))
 
 
@@ -226,7 +228,7 @@ def _common_shingles(docs: DataFrame, size: int, total: int) -> np.ndarray:
             found = list(shingle_sets(batch.column(0), size))
             if found:
                 keys, n = np.unique(np.concatenate(found), return_counts=True)
-                yield pa.RecordBatch.from_arrays([_signed(keys), pa.array(n)], ["shingle", "n"])
+                yield pa.RecordBatch.from_arrays([signed(keys), pa.array(n)], ["shingle", "n"])
 
     common = (
         docs.where(F.pmod("text_key", F.lit(1_000_000)) < share * 1_000_000)
@@ -257,7 +259,7 @@ def _segment_groups(docs: DataFrame, size: int, percent: int, common: np.ndarray
             for own in shingle_sets(batch.column(0), size):
                 if len(own):
                     keys.append(segment_keys(_without(own, common), len(own), percent))
-                    nodes.append(np.full(len(keys[-1]), _set_hash(own), dtype=np.uint64))
+                    nodes.append(np.full(len(keys[-1]), set_hash(own), dtype=np.uint64))
             key, node = np.concatenate(keys), np.concatenate(nodes)
             first = np.unique(key ^ mix(node), return_index=True)[1]
             first = first[np.argsort(key[first])]
@@ -289,7 +291,7 @@ def _segment_groups(docs: DataFrame, size: int, percent: int, common: np.ndarray
             chosen[several] = True
             kept = np.repeat(chosen, sizes)
             return pa.RecordBatch.from_arrays(
-                [_signed(np.repeat(names, sizes)[kept]), _signed(node[kept])], ["cluster", "node"]
+                [signed(np.repeat(names, sizes)[kept]), signed(node[kept])], ["cluster", "node"]
             )
 
         current, keys, nodes = None, [], []
@@ -302,14 +304,9 @@ def _segment_groups(docs: DataFrame, size: int, percent: int, common: np.ndarray
                 nodes.append(np.frombuffer(n, dtype=np.uint64))
         yield flush(keys, nodes)
 
-    return (
-        docs.select("text")
-        .mapInArrow(route, "bucket long, keys binary, nodes binary")
-        .repartition("bucket")
-        .sortWithinPartitions("bucket")
-        .mapInArrow(match, "cluster long, node long")
-        .distinct()
-    )
+    routed = map_batches(docs.select("text"), route, "bucket long, keys binary, nodes binary")
+    routed = dealt(routed, buckets * BUCKET_KEYS, TASK_KEYS, "bucket").sortWithinPartitions("bucket")
+    return map_batches(routed, match, "cluster long, node long").distinct()
 
 
 def _links_within(sets: DataFrame, threshold: Threshold) -> DataFrame:
@@ -338,12 +335,9 @@ def _links_within(sets: DataFrame, threshold: Threshold) -> DataFrame:
                 rows[node] = values
         yield flush(rows)
 
-    return (
-        sets.select("group", "node", "label", "n", "sign", "hashes")
-        .repartition("group")
-        .sortWithinPartitions("group")
-        .mapInArrow(search, "a long, b long")
-    )
+    size = sets.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    groups = dealt(sets.select("group", "node", "label", "n", "sign", "hashes"), size, TASK_SHINGLES, "group")
+    return map_batches(groups.sortWithinPartitions("group"), search, "a long, b long")
 
 
 def _parts(weight, block: int):
@@ -403,21 +397,8 @@ def _search_clusters(sets: DataFrame, threshold: Threshold, block: int) -> DataF
     return stored(links.unionByName(_links_within(rows.withColumn("group", F.explode(met)), threshold)), "set-links")
 
 
-def link_similar(
-    docs: DataFrame,
-    shingle_words: int,
-    percent: int,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    block_shingles: int = BLOCK_SHINGLES,
-) -> DataFrame:
-    """Group documents that are connected by links of at least ``percent`` % Jaccard similarity.
-
-    One row per input row: the id, ``n_shingles`` (distinct runs of ``shingle_words`` words, A-Z read as a-z; a
-    text with fewer words is one shingle) and ``component_id``, the smallest id that links reach. A null
-    text or one without words has no shingles and is linked with nothing. Ids may repeat or be
-    null. Shingles and sets are told apart by 64-bit hashes.
-    """
+def measured_sets(docs: DataFrame, shingle_words: int, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
+    """The texts (``id``, ``text``, ``text_key``), and for each row its set's hash ``node``, size ``n`` and bitmap ``sign``."""
     source = docs.select(
         F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")
     ).withColumn("text_key", F.xxhash64("text"))
@@ -426,7 +407,7 @@ def link_similar(
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [
-                (_set_hash(s), len(s), signature(s) if len(s) else None)
+                (set_hash(s), len(s), signature(s) if len(s) else None)
                 for s in shingle_sets(batch.column(2), shingle_words)
             ]
             nodes, sizes, signs = zip(*found) if found else ((), (), ())
@@ -434,21 +415,50 @@ def link_similar(
                 [
                     batch.column(0),
                     batch.column(1),
-                    _signed(nodes),
+                    signed(nodes),
                     pa.array(sizes, pa.int64()),
                     pa.array(signs, pa.binary()),
                 ],
                 ["id", "text_key", "node", "n", "sign"],
             )
 
-    rows = stored(
-        source.select("id", "text_key", "text").mapInArrow(measure, f"id {id_type}, text_key long, node long, n long, sign binary"),
-        "shingle-counts",
+    rows = map_batches(
+        source.select("id", "text_key", "text"), measure, f"id {id_type}, text_key long, node long, n long, sign binary"
     )
+    return source, stored(rows, "shingle-counts")
+
+
+def link_similar(
+    docs: DataFrame,
+    shingle_words: int,
+    percent: int,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    block_shingles: int = BLOCK_SHINGLES,
+) -> DataFrame:
+    """Group documents that are connected by links of at least ``percent`` % Jaccard similarity.
+
+    One row per input row: the id, ``n_shingles`` (distinct runs of ``shingle_words`` words, A-Z read as a-z; a
+    text with fewer words is one shingle) and ``component_id``, the smallest id that links reach. A null
+    text or one without words has no shingles and is linked with nothing. Ids may repeat or be
+    null. Shingles and sets are told apart by 64-bit hashes.
+    """
+    source, rows = measured_sets(docs, shingle_words, id_col, text_col)
     totals = rows.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     common = _common_shingles(source, shingle_words, totals[0])
     buckets = 1 + totals[1] * 3 * (100 - percent) // 100 // BUCKET_KEYS
     groups = _segment_groups(source, shingle_words, percent, common, buckets)
+    return link_candidates(source, rows, groups, shingle_words, percent, block_shingles).withColumnRenamed("id", id_col)
+
+
+def link_candidates(
+    source: DataFrame, rows: DataFrame, groups: DataFrame, shingle_words: int, percent: int, block_shingles: int = BLOCK_SHINGLES
+) -> DataFrame:
+    """Confirm on whole sets which sets of the same candidate group are linked, and name what is connected.
+
+    ``source`` and ``rows`` are those of ``measured_sets``, ``groups`` holds the candidates (``cluster``, ``node``). One row
+    per text: ``id``, ``n_shingles`` and ``component_id``.
+    """
     signs = rows.where("n > 0").groupBy("node").agg(F.first("n").alias("n"), F.first("sign").alias("sign"))
     possible = stored(groups.join(signs, "node").withColumn("hashes", F.lit(None).cast("binary")), "segment-groups")
     threshold = Threshold(percent)
@@ -470,12 +480,10 @@ def link_similar(
             sets = pa.array([s.tobytes() for s in shingle_sets(batch.column(4), shingle_words)], pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns[:4], sets], ["cluster", "node", "n", "sign", "hashes"])
 
-    sets = stored(
-        texts.select("cluster", "node", "n", "sign", "text").mapInArrow(
-            to_sets, "cluster long, node long, n long, sign binary, hashes binary"
-        ),
-        "shingle-sets",
+    sets = map_batches(
+        texts.select("cluster", "node", "n", "sign", "text"), to_sets, "cluster long, node long, n long, sign binary, hashes binary"
     )
+    sets = stored(sets, "shingle-sets")
     found = connected_components(_search_clusters(sets, threshold, block_shingles))
 
     smallest = rows.where("n > 0").groupBy("node").agg(F.min("id").alias("least"))
@@ -483,7 +491,7 @@ def link_similar(
     ids = named.groupBy("component").agg(F.min("least").alias("component_id"))
     named = named.join(ids, "component").select("node", "component_id")
     return rows.join(named, "node", "left").select(
-        F.col("id").alias(id_col),
+        "id",
         F.col("n").alias("n_shingles"),
         F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"),
     )

@@ -7,7 +7,7 @@ from meterflow.llm.similarity import link_similar
 from tests.llm.corpus import documents, empty
 
 
-def _expected(rows, size, percent):
+def expected_groups(rows, size, percent):
     sets = {}
     for i, text in rows:
         found = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
@@ -30,7 +30,7 @@ def test_groups_equal_brute_force(spark, size, percent, block):
     docs = documents(spark)
     rows = link_similar(docs, size, percent, block_shingles=block).collect()
     assert len(rows) == docs.count()
-    assert {tuple(r) for r in rows} == _expected([(r.doc_id, r.text) for r in docs.collect()], size, percent)
+    assert {tuple(r) for r in rows} == expected_groups([(r.doc_id, r.text) for r in docs.collect()], size, percent)
 
 
 def test_empty_table(spark):
