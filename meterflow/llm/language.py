@@ -176,9 +176,10 @@ def identify_languages(
 
     A null text, one without any letter, and every text under a model that has learned no
     language get ``und`` and 0. A model with a background also gives ``und`` to texts that fit no
-    language, with the background's share. All other columns stay.
+    language, with the background's share. All other columns stay; input columns with the names of the
+    added ones are replaced.
     """
-    kept = docs.schema.fields
+    kept = [f for f in docs.schema.fields if f.name not in (lang_col, score_col)]
     source = docs.select(*(F.col(f"`{f.name}`") for f in kept), F.col(text_col).alias("judged text"))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,15 +18,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterflow.llm.tables import stored
-from meterflow.llm.text import Block, blocks, mix, run_sums
+from meterflow.llm.tables import dealt, map_batches, stored, unused
+from meterflow.llm.text import Block, blocks, run_sums
 
 LENGTH = 100
 GRAM = 24
 SHALLOW = 16
-#: Grams that one task matches at a time, and bytes whose suffixes it sorts at a time.
-BUCKET_GRAMS = 1_000_000
+#: Grams that are matched at a time, and bytes whose suffixes are sorted at a time.
+BUCKET_GRAMS = 500_000
 SORT_BYTES = 1 << 20
+#: Grams and bytes of strings that one task gets.
+TASK_GRAMS = 2_000_000
+TASK_BYTES = 32 << 20
 #: A gram found in more documents than this is routed by the end of each string as well.
 HOT_DOCUMENTS = 20_000
 _POSITION_BITS = 31
@@ -123,14 +126,9 @@ def _shared_grams(texts: DataFrame, buckets: int) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([_signed(known[:, 0]), _signed(known[:, 1])], ["row", "gram"])
         yield flush(grams, owners)
 
-    return (
-        texts.select("row", "text")
-        .mapInArrow(route, "bucket long, grams binary, owners binary")
-        .repartition("bucket")
-        .sortWithinPartitions("bucket")
-        .mapInArrow(match, "row long, gram long")
-        .distinct()
-    )
+    routed = map_batches(texts.select("row", "text"), route, "bucket long, grams binary, owners binary")
+    routed = dealt(routed, buckets * BUCKET_GRAMS, TASK_GRAMS, "bucket").sortWithinPartitions("bucket")
+    return map_batches(routed, match, "row long, gram long").distinct()
 
 
 def _agreement(block: Block, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -150,7 +148,7 @@ def _agreement(block: Block, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def repeated_starts(block: Block, starts: np.ndarray) -> np.ndarray:
     """Marks of the strings at ``starts`` that equal one earlier in the list.
 
-    Multikey sorting by eight bytes at a time orders the suffixes to a depth of ``SHALLOW``. Each group
+    Sorting by eight bytes at a time orders the suffixes to a depth of ``SHALLOW``. Each group
     that still agrees then descends a blind trie: its members branch by the length at which they
     leave the group's first string and by their byte there, and those equal to it are done.
     """
@@ -158,7 +156,7 @@ def repeated_starts(block: Block, starts: np.ndarray) -> np.ndarray:
     order, group = np.arange(len(starts)), np.zeros(len(starts), dtype=np.int64)
     for depth in range(0, SHALLOW, 8):
         word = np.ascontiguousarray(wide[starts[order] + depth]).view(">u8").ravel().astype(np.uint64)
-        by = np.argsort(mix(word) ^ mix(group.astype(np.uint64), 9), kind="stable")
+        by = np.lexsort((word, group)) if depth else np.argsort(word, kind="stable")
         order, word, group = order[by], word[by], group[by]
         group = np.cumsum(np.concatenate([[False], (word[1:] != word[:-1]) | (group[1:] != group[:-1])]))
     marks = np.zeros(len(starts), dtype=bool)
@@ -236,9 +234,8 @@ def _strings(texts: DataFrame, id_type: str) -> DataFrame:
                         ["id", "row", "route", "start", "n", "repeated", "string"],
                     )
 
-    return texts.select("id", "row", "text", "grams", "hot").mapInArrow(
-        cut, f"id {id_type}, row long, route long, start long, n long, repeated boolean, string binary"
-    )
+    schema = f"id {id_type}, row long, route long, start long, n long, repeated boolean, string binary"
+    return map_batches(texts.select("id", "row", "text", "grams", "hot"), cut, schema)
 
 
 def _repeated_spans(strings: DataFrame) -> DataFrame:
@@ -286,15 +283,13 @@ def _repeated_spans(strings: DataFrame) -> DataFrame:
         if parts:
             yield flush(parts)
 
-    return (
-        strings.where("not repeated")
-        .repartition("route")
-        .sortWithinPartitions("route", F.asc_nulls_first("id"), "row", "start")
-        .select("row", "route", "start", "n", "string")
-        .mapInArrow(sort, "row long, start long, stop long")
-        .unionByName(
-            strings.where("repeated").select("row", "start", (F.col("start") + F.col("n") + LENGTH - 1).alias("stop"))
-        )
+    size = strings.agg(F.coalesce(F.sum(F.octet_length("string")), F.lit(0))).first()[0]
+    own = dealt(strings.where("not repeated"), size, TASK_BYTES, "route")
+    own = own.sortWithinPartitions("route", F.asc_nulls_first("id"), "row", "start")
+    return map_batches(
+        own.select("row", "route", "start", "n", "string"), sort, "row long, start long, stop long"
+    ).unionByName(
+        strings.where("repeated").select("row", "start", (F.col("start") + F.col("n") + LENGTH - 1).alias("stop"))
     )
 
 
@@ -308,11 +303,12 @@ def remove_repeats(
     text), ``spans`` (the removed ``start`` and ``stop`` positions, sorted and apart) and ``kept`` (the remaining
     bytes, which may break characters; ``as_text`` makes it a string without broken ones). A null text counts as empty. Null ids come first, and
     equal ids are ordered by a hash. Rows equal in id and text are one document listed twice and
-    are treated alike.
+    are treated alike. Input columns with the names of added ones are replaced.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    keyed = docs.withColumn("row", F.xxhash64(F.col(id_col), F.col(id_col).isNull(), text))
-    texts = keyed.select(F.col(id_col).alias("id"), "row", text.alias("text"))
+    row, whole_text, found = (unused(docs, name) for name in ("row", "whole_text", "found"))
+    keyed = docs.withColumns({row: F.xxhash64(F.col(id_col), F.col(id_col).isNull(), text), whole_text: text})
+    texts = keyed.select(F.col(id_col).alias("id"), F.col(row).alias("row"), F.col(whole_text).alias("text"))
     size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     shared = stored(_shared_grams(texts, 1 + size // 39 // BUCKET_GRAMS), "shared-grams")
     hot = shared.groupBy("gram").count().where(F.col("count") > HOT_DOCUMENTS).select("gram", F.lit(True).alias("busy"))
@@ -322,11 +318,11 @@ def remove_repeats(
         .agg(F.collect_list("gram").alias("grams"), F.collect_list(F.when(F.col("busy"), F.col("gram"))).alias("hot"))
     )
     strings = stored(_strings(texts.join(grams, "row"), texts.schema["id"].dataType.simpleString()), "shared-strings")
-    spans = _repeated_spans(strings).groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("found"))
+    spans = _repeated_spans(strings).groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias(found))
 
-    fields = docs.schema.fields
-    joined = keyed.join(stored(spans, "spans"), "row", "left").select(
-        *(F.col(f"`{f.name}`") for f in fields), text.alias("whole text"), "found"
+    fields = docs.drop("n_bytes", "spans", "kept").schema.fields
+    joined = keyed.join(stored(spans.withColumnRenamed("row", row), "spans"), row, "left").select(
+        *(F.col(f"`{f.name}`") for f in fields), whole_text, found
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -358,4 +354,4 @@ def remove_repeats(
 
     span = T.StructType([T.StructField("start", T.LongType()), T.StructField("stop", T.LongType())])
     added = [("n_bytes", T.LongType()), ("spans", T.ArrayType(span)), ("kept", T.StringType() if as_text else T.BinaryType())]
-    return joined.mapInArrow(cut, T.StructType([*fields, *(T.StructField(*f) for f in added)]))
+    return map_batches(joined, cut, T.StructType([*fields, *(T.StructField(*f) for f in added)]))

@@ -34,6 +34,14 @@ def dealt(df: DataFrame, size: int, task_size: int, *keys: str) -> DataFrame:
     return df.repartition(tasks, *keys)
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``df`` has a column of that name."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def return_memory() -> None:
     """Give freed memory back to the system. Without it a process keeps what its largest batch took."""
     pa.default_memory_pool().release_unused()

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from meterflow.llm import passages
 from tests.llm.corpus import documents, empty
@@ -20,12 +21,13 @@ def _expected(rows):
 @pytest.mark.parametrize("hot", [10**6, 1])
 def test_kept_bytes_equal_brute_force(spark, monkeypatch, hot):
     monkeypatch.setattr(passages, "HOT_DOCUMENTS", hot)
-    docs = documents(spark)
-    cut = passages.remove_repeats(docs.drop("row")).collect()
+    docs = documents(spark).withColumns({"found": F.lit("x"), "whole_text": F.lit(1), "spans": F.lit("old")})
+    cut = passages.remove_repeats(docs).collect()
     assert len(cut) == docs.count()
     expected = _expected([(r.doc_id, r.text) for r in docs.collect()])
     assert {r.doc_id: bytes(r.kept) for r in cut} == expected
     assert all(r.n_bytes == len(r.kept) + sum(s.stop - s.start for s in r.spans) for r in cut)
+    assert all((r.row, r.found, r.whole_text) == ("r", "x", 1) for r in cut)
 
 
 def test_empty_table(spark):
