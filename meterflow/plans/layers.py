@@ -27,6 +27,7 @@ from meterflow.schemas import (
     HOURLY_COLUMNS,
     HOURLY_SCHEMA,
     SILVER_COLUMNS,
+    SILVER_SCHEMA,
     SITE_SCHEMA,
 )
 from meterflow.sources import read_table, replace_table
@@ -154,36 +155,36 @@ def read_bronze_sites(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return read_table(spark, wh.bronze_sites, SITE_SCHEMA)
 
 
-def run_rejected(spark: SparkSession, wh: Warehouse) -> None:
+def run_rejected(spark: SparkSession, wh: Warehouse, bronze: DataFrame | None = None) -> None:
     """Write the table of rejected readings."""
-    replace_table(rejected_frame(read_bronze(spark, wh)), wh.rejected)
+    replace_table(rejected_frame(read_bronze(spark, wh) if bronze is None else bronze), wh.rejected)
 
 
-def run_silver(spark: SparkSession, wh: Warehouse) -> None:
-    """Write the rejected table and the silver table, partitioned by date."""
-    bronze = read_bronze(spark, wh)
+def run_silver(spark: SparkSession, wh: Warehouse, bronze: DataFrame | None = None) -> None:
+    """Write the rejected table and the silver table, partitioned by date, from all bronze rows or the given ones."""
+    bronze = read_bronze(spark, wh) if bronze is None else bronze
     sites = read_bronze_sites(spark, wh)
-    run_rejected(spark, wh)
+    run_rejected(spark, wh, bronze)
     silver = silver_frame(bronze, sites, broadcastable(sites)).hint("rebalance", *DATE_PARTS)
     replace_table(silver, wh.silver, DATE_PARTS)
 
 
 def read_silver(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    return read_table(spark, wh.silver).select(*SILVER_COLUMNS)
+    return read_table(spark, wh.silver, SILVER_SCHEMA).select(*SILVER_COLUMNS)
 
 
 def read_rejected(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return read_table(spark, wh.rejected).select(*BRONZE_COLUMNS)
 
 
-def write_gold(df: DataFrame, path: str) -> None:
-    """Replace a gold table, partitioned by region.
+def write_gold(df: DataFrame, path: str, name: str | None = None) -> None:
+    """Replace a gold table, partitioned by region, and with ``name`` register it.
 
     A folder name cannot tell an empty region from a missing one, so
     ``empty_region`` marks the rows whose region is the empty string.
     """
     marked = df.withColumn("empty_region", F.col("region") == "")
-    replace_table(marked.hint("rebalance", "region"), path, ("region",))
+    replace_table(marked.hint("rebalance", "region"), path, ("region",), name=name)
 
 
 def read_gold_folders(
