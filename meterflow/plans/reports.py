@@ -11,9 +11,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.operators import demand, layer_checks, profiles, quality, timeseries
+from meterflow.operators import demand, layer_checks, profiles, quality, summaries, timeseries
 from meterflow.operators.cleaning import valid_readings
 from meterflow.plans import inputs
+from meterflow.plans.incremental import table_exists
 from meterflow.plans.layers import (
     Warehouse,
     broadcastable,
@@ -137,6 +138,24 @@ def region_hourly_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.region_hourly_load(_silver(spark, tables_dir))
 
 
+def add_load_summaries(silver: DataFrame, path: str) -> DataFrame:
+    """Summarise the hours of silver that the table at ``path`` lacks and append them; returns the whole table.
+
+    Summaries of other hours are not read again or rewritten. Remove those of an hour whose readings were corrected.
+    """
+    spark = silver.sparkSession
+    if table_exists(spark, path):
+        silver = summaries.rows_of_new_hours(silver, read_table(spark, path))
+    summaries.hourly_summaries(silver).write.mode("append").parquet(path)
+    return read_table(spark, path)
+
+
+def region_load_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median and high load and active sites per region, by day and over all days, from stored hourly summaries."""
+    stored = add_load_summaries(_silver(spark, tables_dir), f"{run_folder(spark, 'load_summaries')}/region_hours")
+    return summaries.load_distribution(stored)
+
+
 def weekday_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean hourly load per site type, weekday and hour of day."""
     return profiles.weekday_hour_profile(features_frame(_hourly(spark, tables_dir)))
@@ -290,6 +309,7 @@ JOBS = (
     "approx_hourly_percentiles",
     "daily_site_consumption",
     "region_hourly_load",
+    "region_load_distribution",
     "weekday_hour_profile",
     "peak_reading_per_site",
     "latest_reading_per_site",
