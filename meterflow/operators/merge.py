@@ -1,4 +1,4 @@
-"""Merging late readings into silver and refreshing gold for the sites they touch.
+"""Merging late readings into silver and refreshing gold where they can change it.
 
 Parquet tables have no MERGE, so a merge is planned as DataFrame steps: the
 target rows of the days the updates touch lose the keys being updated, the
@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.functions import hour_bucket
 from meterflow.operators.cleaning import dedup_latest, valid_readings
 from meterflow.schemas import READING_KEY
 
@@ -64,17 +65,16 @@ def change_summary(
     )
 
 
-def affected_keys(updates: DataFrame, key: str = "site_id") -> DataFrame:
-    """Distinct entity keys (sites) that have at least one update."""
-    return updates.select(key).distinct()
+def changed_hours(updates: DataFrame) -> DataFrame:
+    """Distinct (site_id, reading_hour) that have at least one update."""
+    return updates.select("site_id", hour_bucket("reading_ts").alias("reading_hour")).distinct()
 
 
-def replace_entities(
-    old_rows: DataFrame, new_rows: DataFrame, affected: DataFrame, key: str = "site_id"
-) -> DataFrame:
-    """Rows of unaffected entities from ``old_rows``, plus ``new_rows`` for affected ones."""
-    kept = old_rows.join(affected, key, "left_anti")
-    return kept.unionByName(new_rows.join(affected, key, "left_semi"))
+def replace_hours(old_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """``old_rows`` with those of every (site_id, reading_hour) in ``new_rows`` replaced by the new ones."""
+    key = ["site_id", "reading_hour"]
+    kept = old_rows.join(new_rows.select(*key).distinct(), key, "left_anti").select(*old_rows.columns)
+    return kept.unionByName(new_rows)
 
 
 def correction_summary(before: DataFrame, updates: DataFrame, keys: Sequence[str] = READING_KEY) -> DataFrame:

@@ -89,6 +89,12 @@ def with_trailing_mean(
     return df.withColumn(name, F.avg(value).over(window.rowsBetween(-rows, -1)))
 
 
+def _site_rows():
+    """A site's hourly rows in order; those of one hour by site type, then region, NULL first."""
+    attributes = [F.col(c).asc_nulls_first() for c in ("site_type", "region")]
+    return row_window(("site_id",), (F.col("reading_hour").asc(), *attributes))
+
+
 def forecast_features(hourly: DataFrame) -> DataFrame:
     """Calendar parts, 1- and 24-row lags and the 24-row trailing mean per site.
 
@@ -96,19 +102,33 @@ def forecast_features(hourly: DataFrame) -> DataFrame:
     once. A site listed with two attribute sets has two rows in an hour; they are
     ordered by ``site_type`` then ``region`` (NULL first) so reruns agree.
     """
-    w = row_window(
-        ("site_id",),
-        (
-            F.col("reading_hour").asc(),
-            F.col("site_type").asc_nulls_first(),
-            F.col("region").asc_nulls_first(),
-        ),
-    )
+    w = _site_rows()
     out = with_calendar_features(hourly)
     out = with_row_lags(out, w)
     return with_trailing_mean(out, w)
 
 
+def changed_features(hourly: DataFrame, changed: DataFrame, rows: int = 24) -> DataFrame:
+    """The rows of :func:`forecast_features` that can differ after the ``changed`` (site_id, reading_hour).
+
+    A row looks back at most ``rows`` rows. So a changed hour reaches itself and as many rows after
+    it, and overlapping reaches merge into one interval. Features are computed on these intervals
+    and the ``rows`` rows before each, from which they take their lags. An hour is returned with all its rows.
+    """
+    w = _site_rows()
+    marks = changed.select("site_id", "reading_hour", F.lit(True).alias("_changed"))
+    reached = F.coalesce(F.max("_changed").over(w.rowsBetween(-rows, 0)), F.lit(False))
+    needed = (
+        hourly.join(changed, "site_id", "left_semi")
+        .join(marks, ["site_id", "reading_hour"], "left")
+        .withColumn("_reached", reached)
+        .withColumn("_reached", F.max("_reached").over(Window.partitionBy("site_id", "reading_hour")))
+        .withColumn("_needed", F.max("_reached").over(w.rowsBetween(0, rows)))
+        .where("_needed")
+    )
+    return forecast_features(needed).where("_reached").drop("_changed", "_reached", "_needed")
+
+
 def time_spine(
     spark: SparkSession,
     start: dt.datetime,

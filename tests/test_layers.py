@@ -3,7 +3,6 @@
 import tempfile
 
 from meterflow.operators.layer_checks import check_layers
-from meterflow.operators.merge import affected_keys
 from meterflow.plans.incremental import enriched_updates, refresh_gold, upsert_silver
 from meterflow.plans.layers import (
     Warehouse,
@@ -40,7 +39,7 @@ def test_region_codes_and_empty_regions_survive_writing_and_a_refresh(spark):
     late = late.selectExpr("*", "CAST(NULL AS double) AS voltage_v", "CAST(NULL AS string) AS quality_code")
     updates = enriched_updates(late, read_bronze_sites(spark, wh))
     upsert_silver(spark, wh.silver, updates, wh.path("staging/silver"))
-    refresh_gold(spark, wh, affected_keys(updates), wh.path("staging/gold"))
+    refresh_gold(spark, wh, updates, wh.path("staging/gold"))
     hourly = read_hourly(spark, wh)
     assert _regions(hourly) == _regions(read_features(spark, wh)) == set(REGIONS)
     assert hourly.count() == 13

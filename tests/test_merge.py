@@ -1,15 +1,17 @@
 import tempfile
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from meterflow.operators.cleaning import with_date_parts
-from meterflow.operators.merge import change_summary, latest_valid_updates, merge_rows, replace_entities
+from meterflow.operators.merge import change_summary, latest_valid_updates, merge_rows, replace_hours
+from meterflow.operators.timeseries import changed_features
 from meterflow.plans.incremental import EVOLVED_SILVER_COLUMNS, enriched_updates, evolved_silver_schema, upsert_silver
 from meterflow.plans.layers import features_frame, hourly_frame, silver_frame
 from meterflow.schemas import DATE_PARTS, EVOLVED_READING_SCHEMA
 from meterflow.sources import read_table, replace_table
-from tests.rows import as_set, readings, sites, ts
+from tests.rows import UTC, as_set, assert_close_rows, readings, sites, ts
 
 
 def _late(spark, rows):
@@ -75,15 +77,31 @@ def test_change_summary_counts_keys_once(spark):
     assert summary == {2: (1, 0, 1), 3: (0, 1, 1), 4: (0, 0, 1)}
 
 
-def test_refresh_of_affected_sites_equals_full_rebuild(spark):
-    target = _target(spark)
-    updates = enriched_updates(_updates(spark), _sites(spark))
-    merged = merge_rows(target, updates).select(*target.columns)
-    old_features = features_frame(hourly_frame(target))
-    full = features_frame(hourly_frame(merged))
-    affected = updates.select("site_id").distinct()
-    refreshed = replace_entities(old_features, features_frame(hourly_frame(merged.join(affected, "site_id", "left_semi"))), affected)
-    assert as_set(refreshed) == as_set(full)
+@pytest.mark.parametrize(
+    "hours, changed, two_types",
+    [
+        (set(range(0, 130, 2)), {7, 9, 90}, False),
+        (set(range(130)) - {30, 31, 60}, {0, 31, 129}, True),
+        (set(range(20)), {150}, False),
+    ],
+)
+def test_changed_features_equal_a_full_rebuild_and_reach_24_rows(spark, hours, changed, two_types):
+    """Site A has two rows an hour if ``two_types``, site B never changes."""
+    kinds = ["residential", None] if two_types else ["residential"]
+    at = lambda h: ts(2 + h // 24, h % 24)
+    schema = "site_id string, site_type string, region string, reading_hour timestamp, avg_consumption_kw double, peak_consumption_kw double, nb_readings long"
+    rows = lambda present, extra: spark.createDataFrame(
+        [("A", k, "north", at(h), float(h % 7 + (extra if h in changed else 0)), 9.0, 1) for h in present for k in kinds]
+        + [("B", "commercial", None, at(h), 1.0, 2.0, 1) for h in range(5)],
+        schema,
+    )
+    old, merged = features_frame(rows(hours, 0)), rows(hours | changed, 50)
+    new = changed_features(merged, spark.createDataFrame([("A", at(h)) for h in changed], "site_id string, reading_hour timestamp"))
+    assert_close_rows(as_set(replace_hours(old, new.select(*old.columns))), as_set(features_frame(merged)))
+    order = sorted(hours | changed)
+    reach = 24 // len(kinds)
+    near = {at(h) for i, h in enumerate(order) if changed & set(order[max(0, i - reach) : i + 1])}
+    assert {r.reading_hour.astimezone(UTC) for r in new.collect()} == near
 
 
 keys = st.tuples(st.sampled_from(["A", "B", "Z"]), st.integers(0, 3))
