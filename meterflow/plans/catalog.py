@@ -6,11 +6,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterflow.plans import batch, forecasting, incremental, live, named, reports, runs
+from meterflow.plans import batch, forecasting, incremental, live, named, planning, reports, runs
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-MODULES = (batch, reports, live, incremental, runs, named, forecasting)
+MODULES = (batch, reports, live, incremental, runs, named, forecasting, planning)
 
 
 def jobs() -> dict[str, Job]:

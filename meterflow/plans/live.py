@@ -20,7 +20,7 @@ from meterflow.plans.layers import broadcastable
 from meterflow.schemas import LIVE_SCHEMA, READING_SCHEMA
 from meterflow.session import pin_utc, run_folder
 from meterflow.sources import read_table
-from meterflow.streaming.aggregations import drop_redeliveries, windowed_mean, windowed_stats, with_lateness
+from meterflow.streaming.aggregations import drop_redeliveries, silences, windowed_mean, windowed_stats, with_lateness
 from meterflow.streaming.sinks import append_stream, drain, use_rocksdb_state
 from meterflow.streaming.sources import file_stream, rate_source, site_key, table_stream, to_readings
 
@@ -124,6 +124,24 @@ def stream_sliding_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("window", "site_id", "avg_consumption_kw")
 
 
+def run_silence_alerts(spark: SparkSession, events: DataFrame, sink: str, checkpoint: str, max_silence: str = "2 hours") -> DataFrame:
+    """Append an alert for every new silence in ``events`` to ``sink`` and return all alerts.
+
+    Sites with open silences are kept in ``checkpoint``, so a restart neither loses nor repeats an alert.
+    """
+    alerts = silences(events, max_silence)
+    drain(alerts, sink, checkpoint)
+    return read_table(spark, sink, alerts.schema)
+
+
+def live_silence_alerts(spark: SparkSession, tables_dir: str, max_silence: str = "2 hours") -> DataFrame:
+    """One alert per time that a live meter sent nothing for longer than ``max_silence``."""
+    pin_utc(spark)
+    folder = run_folder(spark, "live_silence_alerts")
+    events = live_events(spark, tables_dir)
+    return run_silence_alerts(spark, events, f"{folder}/table", f"{folder}/checkpoint", max_silence)
+
+
 def rate_load_stream(spark: SparkSession, rows_per_second: int = 20000, n_sites: int = 500000) -> DataFrame:
     """Synthetic readings at a fixed rate, aggregated into one-minute means per site.
 
@@ -174,4 +192,5 @@ JOBS = (
     "stream_valid_enriched_means",
     "stream_hourly_rollup",
     "stream_sliding_means",
+    "live_silence_alerts",
 )

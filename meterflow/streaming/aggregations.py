@@ -64,3 +64,18 @@ def drop_redeliveries(df: DataFrame, id_col: str = "event_id") -> DataFrame:
     the delay, so it stays bounded however long the stream runs.
     """
     return df.dropDuplicatesWithinWatermark([id_col])
+
+
+def silences(events: DataFrame, max_silence: str = "2 hours", key: str = "site_id", ts: str = "event_ts") -> DataFrame:
+    """The times at which a meter had sent nothing for longer than ``max_silence``.
+
+    Events of a site that follow each other within that time, or exactly at its end, form one session. It closes once the watermark passes
+    its end, which is when the silence is certain. State is one row per open session.
+    """
+    gap = F.expr(f"INTERVAL {max_silence}")
+    session = F.session_window(ts, max_silence)
+    return (
+        events.groupBy(key, session)
+        .agg(F.max(ts).alias("last_event_ts"))
+        .select(key, "last_event_ts", (F.col("last_event_ts") + gap).alias("alert_ts"))
+    )
