@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +18,6 @@ from meterflow.llm.tokens import encode_whole, encoder
 
 #: Items that one task packs at a time; each takes some 60 bytes there.
 GROUP_ITEMS = 100_000
-#: Rounds of exchange after the first packing. Each keeps the fuller sequences and repacks the rest.
-MAX_ROUNDS = 4
 
 
 def token_pieces(
@@ -70,13 +69,14 @@ def token_pieces(
     return docs.select(F.col(id_col), F.col(text_col)).mapInArrow(cut, schema).withColumnRenamed("id", id_col)
 
 
-def bin_bound(sizes: np.ndarray, capacity: int) -> int:
-    """A lower bound on the bins that items of these sizes need, from dual feasible functions.
+def bin_bound(counts: np.ndarray) -> int:
+    """A lower bound on the bins that items need, from dual feasible functions.
 
+    ``counts`` has the number of items of each size, from 0 to the capacity of a bin.
     For each threshold t, items above ``capacity - t`` count as a whole bin, those below t as nothing
     and the others by their size. Each rounded sum is a bound; the largest one is returned.
     """
-    counts = np.bincount(sizes, minlength=capacity + 1).astype(np.int64)
+    capacity = len(counts) - 1
     numbers, volumes = np.cumsum(counts), np.cumsum(counts * np.arange(capacity + 1))
     t = np.arange(1, capacity // 2 + 1)
     whole = numbers[-1] - numbers[capacity - t]
@@ -124,14 +124,14 @@ def _pack_partitions(items: DataFrame, size_col: str, capacity: int, parts: int,
         sizes = table.column(size_col).to_numpy().astype(np.int64)
         bins = best_fit_decreasing(sizes, capacity)
         fill = np.bincount(bins, weights=sizes).astype(np.int64)
-        gap = len(fill) > bin_bound(sizes, capacity)
+        gap = len(fill) > bin_bound(np.bincount(sizes, minlength=capacity + 1))
         order = np.argsort(bins, kind="stable")
         before = np.cumsum(sizes[order]) - sizes[order]
         starts = np.searchsorted(bins[order], np.arange(len(fill)))
         offset = np.empty(len(sizes), dtype=np.int64)
         offset[order] = before - before[starts][bins[order]]
         loose = fill < (capacity if gap else fill.min() + 1)
-        first = first_id + TaskContext.get().partitionId() * (1 << 32)
+        first = first_id + TaskContext.get().partitionId() * (1 << 24)
         for name, values in (
             ("sequence_id", first + bins),
             ("offset", offset),
@@ -151,27 +151,32 @@ def _pack_partitions(items: DataFrame, size_col: str, capacity: int, parts: int,
     return items.repartition(parts).mapInArrow(pack, schema)
 
 
-def pack(
-    items: DataFrame, size_col: str, capacity: int, group_items: int = GROUP_ITEMS, rounds: int = MAX_ROUNDS
-) -> DataFrame:
+def _size_counts(items: DataFrame, size_col: str, capacity: int) -> np.ndarray:
+    """The number of items of each size up to ``capacity``."""
+    counts = np.zeros(capacity + 1, dtype=np.int64)
+    for size, n in items.groupBy(size_col).agg(F.count(F.lit(1))).collect():  # one row per size
+        counts[size] = n
+    return counts
+
+
+def pack(items: DataFrame, size_col: str, capacity: int, group_items: int = GROUP_ITEMS) -> DataFrame:
     """Place items into as few sequences of ``capacity`` as can be found, none of them cut.
 
     Adds ``sequence_id`` and ``offset``; the items of a sequence lie gapless from offset 0. Each partition
     is packed by best-fit decreasing and its sequence count compared with a lower bound. Partitions
     above their bound hand in the items of all part-filled sequences, the others those of their
-    emptiest one. These are dealt anew and repacked, until nothing more is saved. Sizes lie
-    between 1 and ``capacity``; equal rows are packed like any others.
+    emptiest one. These are dealt anew and repacked, until nothing more is saved or their sequences are
+    as few as the bound on all of them. Sizes lie between 1 and ``capacity``; equal rows are packed like any others.
     """
     items = stored(items, "pack-items")
     columns = items.columns
     kept, loose, before = [], items, None
-    for k in range(rounds + 1):
-        n = loose.count()
-        if before is not None and before < 2:
+    for k in count():
+        sizes = _size_counts(loose, size_col, capacity)
+        if before is not None and before <= bin_bound(sizes):
             break
-        placed = stored(
-            _pack_partitions(loose.select(columns), size_col, capacity, -(-n // group_items) or 1, k << 56), "packed"
-        )
+        parts = -(-int(sizes.sum()) // group_items) or 1
+        placed = stored(_pack_partitions(loose.select(columns), size_col, capacity, parts, k << 48), "packed")
         if before is not None:
             after = placed.select("sequence_id").distinct().count()
             if after >= before:

@@ -15,6 +15,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.llm.tables import stored
+
 FEATURES = (
     "url_length",
     "host_length",
@@ -104,42 +106,36 @@ def judge_urls(
 
     One row per input row: the id, ``host``, ``path``, ``rule`` (null if none fits) and ``verdict``. URLs that
     a rule covers are the labelled ones: trees learn from at most ``training_urls`` of them and
-    judge the rest by length, depth, digits, entropy, parameters, and how often URLs with the
-    same last host label are blocked. If the labelled URLs all have one verdict, the rest get
-    it too; without any labelled URL, they are allowed. Ids and URLs may repeat or be null.
+    judge the rest by length, depth, digits, entropy, parameters, and how often labelled URLs with the
+    same last host label are blocked, counted over all of them. If the labelled URLs all have one verdict, the
+    rest get it too; without any labelled URL, they are allowed. Ids and URLs may repeat or be null.
     """
     known = with_host_and_path(
         pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"))
     ).withColumns({"rule": matching_rule(rules, "name"), "by_rule": matching_rule(rules, "verdict")})
-    sample = (
-        known.where(F.col("by_rule").isNotNull())
-        .select("url", "host", "path", (F.col("by_rule") == "block").cast("double").alias("label"))
-        .distinct()
-        .orderBy(F.xxhash64("url"), "url")
-        .limit(training_urls)
-        .withColumns(_lexical("url"))
-        .cache()
+    labelled = known.where(F.col("by_rule").isNotNull()).select(
+        "url", "host", "path", (F.col("by_rule") == "block").cast("double").alias("label")
     )
-    verdicts = {r[0] for r in sample.select("label").distinct().collect()}
-    if len(verdicts) < 2:
-        judged = known.withColumn("prediction", F.lit(max(verdicts, default=0.0)))
-    else:
-        suffixes = sample.groupBy("suffix").agg(
+    suffixes = stored(
+        labelled.groupBy(F.substring_index("host", ".", -1).alias("suffix")).agg(
             F.count("*").cast("double").alias("suffix_urls"), F.avg("label").alias("suffix_blocked")
-        )  # no more rows than the sample
+        ),
+        "url-suffixes",
+    )  # a written table, which Spark broadcasts only if its files are small
+    urls, blocked = suffixes.agg(F.sum("suffix_urls"), F.sum(F.col("suffix_urls") * F.col("suffix_blocked"))).first()
+    if not urls or blocked in (0, urls):
+        judged = known.withColumn("prediction", F.lit(1.0 if blocked else 0.0))
+    else:
 
         def complete(df: DataFrame) -> DataFrame:
-            mean = sum(r["suffix_urls"] * r["suffix_blocked"] for r in stats) / sum(r["suffix_urls"] for r in stats)
-            return df.join(F.broadcast(suffixes), "suffix", "left").fillna({"suffix_urls": 0.0, "suffix_blocked": mean})
+            return df.join(suffixes, "suffix", "left").fillna({"suffix_urls": 0.0, "suffix_blocked": blocked / urls})
 
-        stats = suffixes.collect()
-        suffixes = pages.sparkSession.createDataFrame(stats, suffixes.schema)
+        sample = labelled.distinct().orderBy(F.xxhash64("url"), "url").limit(training_urls).withColumns(_lexical("url"))
         trees = GBTClassifier(featuresCol="features", labelCol="label", maxIter=20, maxDepth=4, seed=SEED)
         model = Pipeline(
             stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="features"), trees]
-        ).fit(complete(sample))
+        ).fit(complete(stored(sample, "url-sample")))
         judged = model.transform(complete(known.withColumns(_lexical("url"))))
-    sample.unpersist()
     by_trees = F.when(F.col("prediction") == 1.0, "block").otherwise("allow")
     return judged.select(
         F.col("id").alias(id_col), "host", "path", "rule", F.coalesce("by_rule", by_trees).alias("verdict")

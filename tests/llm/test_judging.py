@@ -1,5 +1,7 @@
+import random
 import re
 from collections import Counter
+from itertools import combinations
 
 import pytest
 
@@ -8,8 +10,8 @@ from meterflow.llm.jobs import URL_RULES
 from meterflow.llm.language import UNKNOWN, identify_languages, learn_languages
 from meterflow.llm.neighbours import map_with_next
 from meterflow.llm.quality import judge_quality, with_text_counts
-from meterflow.llm.sharding import assign_shards
-from meterflow.llm.urls import judge_urls
+from meterflow.llm.sharding import assign_shards, minimax_cuts
+from meterflow.llm.urls import Rule, judge_urls
 from tests.llm.corpus import documents, empty
 
 
@@ -100,3 +102,24 @@ def test_url_rules_and_odd_urls(spark):
         assert (r.host, r.path, r.rule) == want[:3] and r.verdict in ("allow", "block")
         assert want[3] is None or r.verdict == want[3]
     assert judge_urls(pages.limit(0), URL_RULES).count() == 0
+
+
+def test_the_largest_shard_is_the_smallest_possible(spark):
+    rng = random.Random(3)
+    groups = sorted((rng.getrandbits(62), rng.choice([1, 5, 9, 60])) for _ in range(14))
+    rows = spark.createDataFrame([(key, 1) for key, n in groups for _ in range(n)], "order_key long, size long")
+    starts = [0, *minimax_cuts(rows, 4), 1 << 64]
+    largest = max(sum(n for key, n in groups if a <= key < b) for a, b in zip(starts, starts[1:]))
+    sizes = [n for _, n in groups]
+    cuts = ([0, *c, len(sizes)] for c in combinations(range(len(sizes) + 1), 3))
+    assert largest == min(max(sum(sizes[a:b]) for a, b in zip(c, c[1:])) for c in cuts)
+
+
+def test_urls_without_a_rule_follow_similar_ones(spark):
+    rows = [(i, f"https://a{i}.{'bad' if i % 2 else 'good'}/p/{i}") for i in range(200)]
+    rows += [(1000, "https://new.bad/p/7"), (1001, "https://new.good/p/7"), (1002, None), (1003, "no host")]
+    rules = [Rule(f"a{i}.{'bad' if i % 2 else 'good'}", "/", "block" if i % 2 else "allow") for i in range(40)]
+    found = {r.page_id: r for r in judge_urls(spark.createDataFrame(rows, "page_id long, url string"), rules).collect()}
+    assert len(found) == len(rows) and all(found[i].verdict == ("block" if i % 2 else "allow") for i in range(200))
+    assert (found[1000].verdict, found[1001].verdict) == ("block", "allow")
+    assert found[1002].host == found[1003].host == "" and found[1000].rule is None

@@ -1,4 +1,5 @@
 import os
+import zlib
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -38,7 +39,20 @@ def test_packed_pieces_cover_every_document(spark):
     once = pieces.drop_duplicates(["doc_id", "piece"])
     assert once.groupby("doc_id")["length"].sum().to_dict() == tokens
     assert (once[once["piece"] > 0]["length"] == 64).all()
-    assert pieces["sequence_id"].nunique() <= bin_bound(pieces["length"].to_numpy(), 64) + 2
+    assert pieces["sequence_id"].nunique() <= bin_bound(np.bincount(pieces["length"], minlength=65)) + 2
+
+
+def test_pieces_hold_the_ids_of_the_library(spark):
+    docs = documents(spark)
+    enc = encoder(PATH).exact
+    ids = {r.doc_id: np.array([*enc.encode(r.text or "", add_special_tokens=False).ids, 0], "<u4") for r in docs.collect()}
+    pieces = token_pieces(docs, PATH, 64).distinct().orderBy("doc_id", "piece").collect()
+    ends = dict.fromkeys(ids, 0)
+    for r in pieces:
+        assert r.start == ends[r.doc_id] and 0 < r.length <= 64
+        ends[r.doc_id] = r.start + r.length
+        assert r.ids_crc32 == zlib.crc32(ids[r.doc_id][r.start : ends[r.doc_id]].tobytes())
+    assert ends == {i: len(own) for i, own in ids.items()}
 
 
 def test_packing_an_empty_table(spark):
@@ -48,7 +62,7 @@ def test_packing_an_empty_table(spark):
 @given(st.lists(st.integers(1, 50), min_size=1, max_size=60))
 def test_bins_hold_their_items_and_respect_the_bound(sizes):
     bins = best_fit_decreasing(np.array(sizes), 50)
-    assert np.bincount(bins, sizes).max() <= 50 and bins.max() + 1 >= bin_bound(np.array(sizes), 50)
+    assert np.bincount(bins, sizes).max() <= 50 and bins.max() + 1 >= bin_bound(np.bincount(sizes, minlength=51))
 
 
 def test_pieces_decode_to_the_text(spark):
