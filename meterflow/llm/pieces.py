@@ -1,58 +1,223 @@
-"""SentencePiece encoding of whole texts, and decoding back to text."""
+"""SentencePiece encoding of whole texts, and decoding back to text.
+
+A text falls into short units that no piece crosses, mostly words. Frequent units are encoded once
+for the whole table: their substrings are joined to the piece table, and the pieces found, the
+edges of the unit's lattice, are folded in the order in which byte-pair encoding merges them.
+The many rare units are folded the same way where they occur, so that no text is shuffled.
+"""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from meterflow.llm.tables import map_batches, stored, unused
+
+SPACE = "▁"
+#: Units that make up at least one in so many of all units are encoded once; there can't be more than this.
+FREQUENT_UNITS = 1 << 20
+#: The boundaries of a longer unit don't fit into the bits of a long, so it is folded where it occurs.
+LATTICE_CHARS = 62
+#: Encodings of rare units that a Python process remembers.
+REMEMBERED_UNITS = 1 << 17
 #: Characters encoded in one call, which bounds a task's memory beside its longest text.
 CALL_CHARS = 1 << 20
 
 
+class Pieces:
+    """The pieces of a SentencePiece model that encodes by merging pairs.
+
+    Merges are folded in a single pass, best piece first. That is right only if no piece needs a
+    worse one on its way, which is checked for all of them; other models raise a ``ValueError``.
+    """
+
+    def __init__(self, model_path: str):
+        from sentencepiece import SentencePieceProcessor
+
+        self.model = model = SentencePieceProcessor(model_file=model_path)
+        plain = [
+            i for i in range(model.get_piece_size())
+            if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))
+        ]
+        names = {model.id_to_piece(i): i for i in plain}
+        #: Pieces of several spaces merge after all others.
+        self.spaces = {len(p): i for p, i in names.items() if not p.strip(SPACE)}
+        self.ids = {p: i for p, i in names.items() if p.strip(SPACE) or p == SPACE}
+        self.ranks = {p: -model.get_score(i) for p, i in self.ids.items()}
+        self.longest = max(map(len, self.ids))
+        joined = sorted({c for p in self.ids if len(p) > 1 for c in p} - {SPACE})
+        letters = "".join(map(re.escape, joined))
+        #: Units of a text: joinable characters with the space before them, or any other character.
+        self.pattern = f"{SPACE}?[{letters}]+|[^{letters}]"
+        self.units = re.compile(self.pattern).findall
+        self.fold = lru_cache(REMEMBERED_UNITS)(self._fold)
+        worst = max((r for p, r in self.ranks.items() if p != SPACE), default=0)
+        if any(-model.get_score(i) <= worst for n, i in self.spaces.items() if n > 1) or any(
+            self.units(p) != [p] or self._fold(p) != np.int32(i).tobytes() for p, i in self.ids.items()
+        ):
+            raise ValueError(f"{model_path} doesn't encode by merging pairs in the order of their scores")
+
+    def _fold(self, unit: str) -> bytes:
+        """The ids of a unit, as 32-bit integers."""
+        if len(unit) == 1 and unit not in self.ids:
+            found = [self.model.piece_to_id(f"<0x{b:02X}>") for b in unit.encode()]
+            return np.array(found, np.int32).tobytes()
+        n, ranks = len(unit), self.ranks
+        edges = []
+        for start in range(n - 1):
+            for stop in range(start + 2, min(n, start + self.longest) + 1):
+                rank = ranks.get(unit[start:stop])
+                if rank is not None:
+                    edges.append((rank, start, stop))
+        edges.sort()
+        # ends[i] is the end of the piece that starts at i, or 0 inside a piece.
+        ends = [*range(1, n + 1), 0]
+        for _, start, stop in edges:
+            middle = ends[start]
+            if 0 < middle < stop and ends[middle] == stop:
+                ends[start], ends[middle] = stop, 0
+        return np.array([self.ids[unit[i:e]] for i, e in enumerate(ends) if e], np.int32).tobytes()
+
+    def merge_spaces(self, ids: np.ndarray) -> np.ndarray:
+        """Merge runs of single spaces into the longest pieces, from the left."""
+        single = np.concatenate([[False], ids == self.ids[SPACE], [False]])
+        bounds = np.flatnonzero(single[1:] != single[:-1])
+        sizes = sorted(self.spaces, reverse=True)
+        parts, done = [], 0
+        for start, stop in bounds.reshape(-1, 2)[np.diff(bounds)[::2] > 1].tolist():
+            parts.append(ids[done:start])
+            left = stop - start
+            for size in sizes:
+                parts.append(np.full(left // size, self.spaces[size], np.int32))
+                left %= size
+            done = stop
+        return np.concatenate([*parts, ids[done:]])
+
+
 @lru_cache(maxsize=2)
-def _processor(model_path: str):
-    from sentencepiece import SentencePieceProcessor
+def _pieces(model_path: str) -> Pieces:
+    return Pieces(model_path)
+
+
+class Encodings(dict):
+    """Ids by unit; those of units that it lacks are folded when asked for."""
 
-    return SentencePieceProcessor(model_file=model_path)
+    def __init__(self, known: dict[str, bytes], pieces: Pieces):
+        super().__init__(known)
+        self.fold = pieces.fold
 
+    def __missing__(self, unit: str) -> bytes:
+        return self.fold(unit)
 
-def _calls(texts: pa.Array) -> Iterator[list[str]]:
-    """The texts in order, in lists of about ``CALL_CHARS`` characters; null texts are empty."""
-    own, size = [], 0
+
+def fold_lattice(units: DataFrame, pieces: Pieces) -> DataFrame:
+    """The piece ids of distinct units (column ``unit``) of up to ``LATTICE_CHARS`` characters known to the model.
+
+    Boundaries between pieces are the bits of ``marks``. An edge joins two pieces if both its ends are
+    boundaries and just one lies between them.
+    """
+    table = units.sparkSession.createDataFrame(
+        pa.table({"piece": list(pieces.ids), "id": list(pieces.ids.values()), "rank": list(pieces.ranks.values())})
+    )
+    one = F.lit(1).cast("long")
+
+    def bit(position):
+        return F.call_function("shiftleft", one, position.cast("int"))
+
+    start, size = F.col("start"), F.col("size")
+    edges = (
+        units.withColumn("start", F.explode(F.sequence(F.lit(0), F.length("unit") - 1)))
+        .withColumn("size", F.explode(F.sequence(F.lit(1), F.least(F.lit(pieces.longest), F.length("unit") - start))))
+        .withColumn("piece", F.substring("unit", start + 1, size))
+        .join(F.broadcast(table), "piece")
+        .select(
+            "unit",
+            F.struct(
+                "rank", "start", "id",
+                bit(start).bitwiseOR(bit(start + size)).alias("ends"),
+                (bit(start + size) - bit(start + 1)).alias("inside"),
+            ).alias("edge"),
+        )
+    )
+
+    def bounded(marks, edge):
+        return marks.bitwiseAND(edge["ends"]) == edge["ends"]
+
+    def join(marks, edge):
+        inner = marks.bitwiseAND(edge["inside"])
+        return F.when(bounded(marks, edge) & (F.bit_count(inner) == 1), marks - inner).otherwise(marks)
+
+    marks = F.col("marks")
+    kept = F.filter("edges", lambda e: bounded(marks, e) & (marks.bitwiseAND(e["inside"]) == 0))
+    in_order = F.array_sort(F.transform(kept, lambda e: F.struct(e["start"], e["id"].cast("int").alias("id"))))
+    return (
+        edges.groupBy("unit")
+        .agg(F.array_sort(F.collect_list("edge")).alias("edges"))
+        .withColumn("marks", F.aggregate("edges", F.lit((1 << 63) - 1), join))
+        .select("unit", in_order["id"].alias("ids"))
+    )
+
+
+def frequent_units(docs: DataFrame, pieces: Pieces, text_col: str) -> DataFrame:
+    """The units of several characters that make up at least one in ``FREQUENT_UNITS`` of all."""
+    text = F.concat(F.lit(SPACE), F.translate(F.col(f"`{text_col}`"), " ", SPACE))
+    found = docs.select(F.explode(F.regexp_extract_all(text, F.lit(pieces.pattern), F.lit(0))).alias("unit"))
+    counts = stored(found.groupBy("unit").count(), "text-units")
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    return counts.where(
+        (F.col("count") * FREQUENT_UNITS >= total) & F.length("unit").between(2, LATTICE_CHARS)
+    ).select("unit")
+
+
+def _calls(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
+    """The texts in order, in lists of about ``CALL_CHARS`` characters with their first row; null texts are empty."""
+    first, own, size = 0, [], 0
     for text in texts:
         own.append(text.as_py() or "")
         size += len(own[-1])
         if size > CALL_CHARS:
-            yield own
-            own, size = [], 0
-    yield own
+            yield first, own
+            first, own, size = first + len(own), [], 0
+    yield first, own
 
 
 def encode_pieces(docs: DataFrame, model_path: str, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
     """Add the piece ids of every whole text, without begin and end marks.
 
-    All other columns stay. A null text counts as empty and has no pieces. Characters outside the
-    vocabulary become byte pieces, so decoding restores them.
+    All other columns stay; one named ``ids_col`` is replaced. A null text counts as empty and has no
+    pieces. Characters outside the vocabulary become byte pieces, so decoding restores them.
     """
+    pieces = _pieces(model_path)
+    lattice = fold_lattice(frequent_units(docs, pieces, text_col), pieces).toArrow()
+    known = {u: np.array(ids, np.int32).tobytes() for u, ids in zip(lattice["unit"].to_pylist(), lattice["ids"].to_pylist())}
+    shared = docs.sparkSession.sparkContext.broadcast(known)
     fields = [f for f in docs.schema.fields if f.name != ids_col]
-    source = docs.select(*(F.col(f"`{f.name}`") for f in fields), F.col(text_col).alias("encoded text"))
+    source = docs.select(*(F.col(f"`{f.name}`") for f in fields), F.col(f"`{text_col}`").alias(unused(docs, "encoded text")))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = _processor(model_path)
+        model = _pieces(model_path)
+        encodings = Encodings(shared.value, model)
         for batch in batches:
-            first = 0
-            for texts in _calls(batch.column(len(fields))):
-                ids = pa.array(model.encode(texts, num_threads=1), pa.list_(pa.int32()))
+            for first, texts in _calls(batch.column(len(fields))):
+                ids = []
+                for text in texts:
+                    plain = model.model.normalize(text) if text else ""
+                    own = np.frombuffer(b"".join(map(encodings.__getitem__, model.units(plain))), np.int32)
+                    ids.append(model.merge_spaces(own) if SPACE * 2 in plain else own)
+                offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                lists = pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.int32), *ids]))
                 rows = batch.slice(first, len(texts))
-                first += len(texts)
-                yield pa.RecordBatch.from_arrays([*rows.columns[:-1], ids], [*(f.name for f in fields), ids_col])
+                yield pa.RecordBatch.from_arrays([*rows.columns[:-1], lists], [*(f.name for f in fields), ids_col])
 
-    return source.mapInArrow(encode, T.StructType([*fields, T.StructField(ids_col, T.ArrayType(T.IntegerType()))]))
+    schema = T.StructType([*fields, T.StructField(ids_col, T.ArrayType(T.IntegerType()))])
+    return map_batches(source, encode, schema)
 
 
 def decode_pieces(docs: DataFrame, model_path: str, ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:
@@ -61,7 +226,7 @@ def decode_pieces(docs: DataFrame, model_path: str, ids_col: str = "ids", text_c
     source = docs.select(*(F.col(f"`{f.name}`") for f in fields), F.col(ids_col).alias("decoded ids"))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = _processor(model_path)
+        model = _pieces(model_path).model
         for batch in batches:
             texts = [
                 model.decode(ids.values.drop_null().to_numpy().tolist()) if ids.is_valid and len(ids) else ""
