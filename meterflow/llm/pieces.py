@@ -1,14 +1,15 @@
 """SentencePiece encoding of whole texts, and decoding back to text.
 
-A text falls into short units that no piece crosses, mostly words. Frequent units are encoded once
-for the whole table: their substrings are joined to the piece table, and the pieces found, the
-edges of the unit's lattice, are folded in the order in which byte-pair encoding merges them.
-The many rare units are folded the same way where they occur, so that no text is shuffled.
+No piece crosses from a word into the next space, so words are encoded apart. Frequent words are encoded
+once for the whole table: their substrings are joined to the piece table, and the pieces found, the
+edges of the word's lattice, are folded in the order in which byte-pair encoding merges them.
+The many rare words are folded the same way where they occur, so that no text is shuffled.
 """
 
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -21,12 +22,12 @@ from pyspark.sql import types as T
 from meterflow.llm.tables import map_batches, stored, unused
 
 SPACE = "▁"
-#: Units that make up at least one in so many of all units are encoded once; there can't be more than this.
-FREQUENT_UNITS = 1 << 20
-#: The boundaries of a longer unit don't fit into the bits of a long, so it is folded where it occurs.
+#: Words that make up at least one in so many of all words are encoded once; there can't be more than this.
+FREQUENT_WORDS = 1 << 21
+#: The boundaries in a longer word don't fit into the bits of a long, so it is folded where it occurs.
 LATTICE_CHARS = 62
-#: Encodings of rare units that a Python process remembers.
-REMEMBERED_UNITS = 1 << 17
+#: Encodings of rare words that a Python process remembers.
+REMEMBERED_WORDS = 1 << 17
 #: Characters encoded in one call, which bounds a task's memory beside its longest text.
 CALL_CHARS = 1 << 20
 
@@ -54,28 +55,29 @@ class Pieces:
         self.longest = max(map(len, self.ids))
         joined = sorted({c for p in self.ids if len(p) > 1 for c in p} - {SPACE})
         letters = "".join(map(re.escape, joined))
-        #: Units of a text: joinable characters with the space before them, or any other character.
-        self.pattern = f"{SPACE}?[{letters}]+|[^{letters}]"
-        self.units = re.compile(self.pattern).findall
-        self.fold = lru_cache(REMEMBERED_UNITS)(self._fold)
+        #: Parts of a word that no piece crosses: joinable characters with the space before them, or any other character.
+        self.units = re.compile(f"{SPACE}?[{letters}]+|[^{letters}]").findall
+        self.fold = lru_cache(REMEMBERED_WORDS)(self._fold_word)
         worst = max((r for p, r in self.ranks.items() if p != SPACE), default=0)
-        if any(-model.get_score(i) <= worst for n, i in self.spaces.items() if n > 1) or any(
-            self.units(p) != [p] or self._fold(p) != np.int32(i).tobytes() for p, i in self.ids.items()
+        if model.normalize("a") != f"{SPACE}a" or any(-model.get_score(i) <= worst for n, i in self.spaces.items() if n > 1) or any(
+            self.units(p) != [p] or self._fold(p) != [i] for p, i in self.ids.items()
         ):
             raise ValueError(f"{model_path} doesn't encode by merging pairs in the order of their scores")
 
-    def _fold(self, unit: str) -> bytes:
-        """The ids of a unit, as 32-bit integers."""
-        if len(unit) == 1 and unit not in self.ids:
-            found = [self.model.piece_to_id(f"<0x{b:02X}>") for b in unit.encode()]
-            return np.array(found, np.int32).tobytes()
-        n, ranks = len(unit), self.ranks
-        edges = []
-        for start in range(n - 1):
-            for stop in range(start + 2, min(n, start + self.longest) + 1):
-                rank = ranks.get(unit[start:stop])
-                if rank is not None:
-                    edges.append((rank, start, stop))
+    def _fold_word(self, word: str) -> bytes:
+        """The ids of a word and the space before it, as 32-bit integers."""
+        return array("i", [i for unit in self.units(SPACE + word) for i in self._fold(unit)]).tobytes()
+
+    def _fold(self, unit: str) -> list[int]:
+        ids, ranks, n, longest = self.ids, self.ranks, len(unit), self.longest
+        if n == 1:
+            return [ids[unit]] if unit in ids else [self.model.piece_to_id(f"<0x{b:02X}>") for b in unit.encode()]
+        edges = [
+            (ranks[piece], start, stop)
+            for start in range(n - 1)
+            for stop in range(start + 2, min(n, start + longest) + 1)
+            if (piece := unit[start:stop]) in ranks
+        ]
         edges.sort()
         # ends[i] is the end of the piece that starts at i, or 0 inside a piece.
         ends = [*range(1, n + 1), 0]
@@ -83,7 +85,7 @@ class Pieces:
             middle = ends[start]
             if 0 < middle < stop and ends[middle] == stop:
                 ends[start], ends[middle] = stop, 0
-        return np.array([self.ids[unit[i:e]] for i, e in enumerate(ends) if e], np.int32).tobytes()
+        return [ids[unit[i:e]] for i, e in enumerate(ends) if e]
 
     def merge_spaces(self, ids: np.ndarray) -> np.ndarray:
         """Merge runs of single spaces into the longest pieces, from the left."""
@@ -107,23 +109,31 @@ def _pieces(model_path: str) -> Pieces:
 
 
 class Encodings(dict):
-    """Ids by unit; those of units that it lacks are folded when asked for."""
+    """Ids by word; those of words that it lacks are folded when asked for."""
 
     def __init__(self, known: dict[str, bytes], pieces: Pieces):
         super().__init__(known)
-        self.fold = pieces.fold
+        self.pieces = pieces
+
+    def __missing__(self, word: str) -> bytes:
+        return self.pieces.fold(word)
+
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of a whole text."""
+        plain = self.pieces.model.normalize(text) if text else ""
+        ids = np.frombuffer(b"".join(map(self.__getitem__, plain.split(SPACE)[1:])), np.int32)
+        return self.pieces.merge_spaces(ids) if SPACE * 2 in plain else ids
 
-    def __missing__(self, unit: str) -> bytes:
-        return self.fold(unit)
 
+def fold_lattice(words: DataFrame, pieces: Pieces) -> DataFrame:
+    """The piece ids of distinct words (column ``word``) of up to ``LATTICE_CHARS`` characters, their space included.
 
-def fold_lattice(units: DataFrame, pieces: Pieces) -> DataFrame:
-    """The piece ids of distinct units (column ``unit``) of up to ``LATTICE_CHARS`` characters known to the model.
+    Words with a character that is no piece are left out.
 
     Boundaries between pieces are the bits of ``marks``. An edge joins two pieces if both its ends are
     boundaries and just one lies between them.
     """
-    table = units.sparkSession.createDataFrame(
+    table = words.sparkSession.createDataFrame(
         pa.table({"piece": list(pieces.ids), "id": list(pieces.ids.values()), "rank": list(pieces.ranks.values())})
     )
     one = F.lit(1).cast("long")
@@ -133,12 +143,12 @@ def fold_lattice(units: DataFrame, pieces: Pieces) -> DataFrame:
 
     start, size = F.col("start"), F.col("size")
     edges = (
-        units.withColumn("start", F.explode(F.sequence(F.lit(0), F.length("unit") - 1)))
-        .withColumn("size", F.explode(F.sequence(F.lit(1), F.least(F.lit(pieces.longest), F.length("unit") - start))))
-        .withColumn("piece", F.substring("unit", start + 1, size))
+        words.withColumn("start", F.explode(F.sequence(F.lit(0), F.length("word") - 1)))
+        .withColumn("size", F.explode(F.sequence(F.lit(1), F.least(F.lit(pieces.longest), F.length("word") - start))))
+        .withColumn("piece", F.substring("word", start + 1, size))
         .join(F.broadcast(table), "piece")
         .select(
-            "unit",
+            "word", "size",
             F.struct(
                 "rank", "start", "id",
                 bit(start).bitwiseOR(bit(start + size)).alias("ends"),
@@ -158,22 +168,21 @@ def fold_lattice(units: DataFrame, pieces: Pieces) -> DataFrame:
     kept = F.filter("edges", lambda e: bounded(marks, e) & (marks.bitwiseAND(e["inside"]) == 0))
     in_order = F.array_sort(F.transform(kept, lambda e: F.struct(e["start"], e["id"].cast("int").alias("id"))))
     return (
-        edges.groupBy("unit")
-        .agg(F.array_sort(F.collect_list("edge")).alias("edges"))
+        edges.groupBy("word")
+        .agg(F.array_sort(F.collect_list("edge")).alias("edges"), F.count_if(F.col("size") == 1).alias("known"))
+        .where(F.col("known") == F.length("word"))
         .withColumn("marks", F.aggregate("edges", F.lit((1 << 63) - 1), join))
-        .select("unit", in_order["id"].alias("ids"))
+        .select("word", in_order["id"].alias("ids"))
     )
 
 
-def frequent_units(docs: DataFrame, pieces: Pieces, text_col: str) -> DataFrame:
-    """The units of several characters that make up at least one in ``FREQUENT_UNITS`` of all."""
-    text = F.concat(F.lit(SPACE), F.translate(F.col(f"`{text_col}`"), " ", SPACE))
-    found = docs.select(F.explode(F.regexp_extract_all(text, F.lit(pieces.pattern), F.lit(0))).alias("unit"))
-    counts = stored(found.groupBy("unit").count(), "text-units")
+def frequent_words(docs: DataFrame, text_col: str) -> DataFrame:
+    """The words, with a space before them, that make up at least one in ``FREQUENT_WORDS`` of all."""
+    found = docs.select(F.explode(F.split(F.col(f"`{text_col}`"), " ")).alias("word"))
+    counts = stored(found.groupBy("word").count(), "text-words")
     total = counts.agg(F.sum("count")).first()[0] or 0
-    return counts.where(
-        (F.col("count") * FREQUENT_UNITS >= total) & F.length("unit").between(2, LATTICE_CHARS)
-    ).select("unit")
+    frequent = (F.col("count") * FREQUENT_WORDS >= total) & (F.length("word") < LATTICE_CHARS)
+    return counts.where(frequent).select(F.concat(F.lit(SPACE), "word").alias("word"))
 
 
 def _calls(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
@@ -195,22 +204,17 @@ def encode_pieces(docs: DataFrame, model_path: str, text_col: str = "text", ids_
     pieces. Characters outside the vocabulary become byte pieces, so decoding restores them.
     """
     pieces = _pieces(model_path)
-    lattice = fold_lattice(frequent_units(docs, pieces, text_col), pieces).toArrow()
-    known = {u: np.array(ids, np.int32).tobytes() for u, ids in zip(lattice["unit"].to_pylist(), lattice["ids"].to_pylist())}
+    lattice = fold_lattice(frequent_words(docs, text_col), pieces).toArrow()
+    known = {w.as_py()[1:]: array("i", ids.as_py()).tobytes() for w, ids in zip(lattice["word"], lattice["ids"])}
     shared = docs.sparkSession.sparkContext.broadcast(known)
     fields = [f for f in docs.schema.fields if f.name != ids_col]
     source = docs.select(*(F.col(f"`{f.name}`") for f in fields), F.col(f"`{text_col}`").alias(unused(docs, "encoded text")))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = _pieces(model_path)
-        encodings = Encodings(shared.value, model)
+        encodings = Encodings(shared.value, _pieces(model_path))
         for batch in batches:
             for first, texts in _calls(batch.column(len(fields))):
-                ids = []
-                for text in texts:
-                    plain = model.model.normalize(text) if text else ""
-                    own = np.frombuffer(b"".join(map(encodings.__getitem__, model.units(plain))), np.int32)
-                    ids.append(model.merge_spaces(own) if SPACE * 2 in plain else own)
+                ids = [encodings.encode(text) for text in texts]
                 offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
                 lists = pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.int32), *ids]))
                 rows = batch.slice(first, len(texts))
