@@ -53,6 +53,8 @@ class Pieces:
         self.ids = {p: i for p, i in names.items() if p.strip(SPACE) or p == SPACE}
         self.ranks = {p: -model.get_score(i) for p, i in self.ids.items()}
         self.longest = max(map(len, self.ids))
+        #: What pieces begin with: no piece starts with a substring that isn't here.
+        self.beginnings = {p[:size] for p in self.ids for size in range(2, len(p) + 1)}
         joined = sorted({c for p in self.ids if len(p) > 1 for c in p} - {SPACE})
         letters = "".join(map(re.escape, joined))
         #: Parts of a word that no piece crosses: joinable characters with the space before them, or any other character.
@@ -69,15 +71,17 @@ class Pieces:
         return array("i", [i for unit in self.units(SPACE + word) for i in self._fold(unit)]).tobytes()
 
     def _fold(self, unit: str) -> list[int]:
-        ids, ranks, n, longest = self.ids, self.ranks, len(unit), self.longest
+        ids, ranks, beginnings, n = self.ids, self.ranks, self.beginnings, len(unit)
         if n == 1:
             return [ids[unit]] if unit in ids else [self.model.piece_to_id(f"<0x{b:02X}>") for b in unit.encode()]
-        edges = [
-            (ranks[piece], start, stop)
-            for start in range(n - 1)
-            for stop in range(start + 2, min(n, start + longest) + 1)
-            if (piece := unit[start:stop]) in ranks
-        ]
+        edges = []
+        for start in range(n - 1):
+            for stop in range(start + 2, n + 1):
+                piece = unit[start:stop]
+                if piece not in beginnings:
+                    break
+                if piece in ranks:
+                    edges.append((ranks[piece], start, stop))
         edges.sort()
         # ends[i] is the end of the piece that starts at i, or 0 inside a piece.
         ends = [*range(1, n + 1), 0]
