@@ -245,7 +245,7 @@ def quality_code_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def site_load_factor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per site and UTC date of clean readings: mean, peak, load factor and peak hour."""
-    return profiles.load_factor(_silver(spark, tables_dir))
+    return profiles.load_factor(profiles.lowest_per_key(_readings(spark, tables_dir)))
 
 
 def voltage_profile_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
