@@ -21,7 +21,7 @@ from meterflow.schemas import LIVE_SCHEMA, READING_SCHEMA
 from meterflow.session import pin_utc, run_folder
 from meterflow.sources import read_table
 from meterflow.streaming.aggregations import drop_redeliveries, silences, windowed_mean, windowed_stats, with_lateness
-from meterflow.streaming.sinks import append_stream, drain, use_rocksdb_state
+from meterflow.streaming.sinks import append_stream, drain, rocksdb_state, use_rocksdb_state
 from meterflow.streaming.sources import file_stream, rate_source, site_key, table_stream, to_readings
 
 
@@ -75,10 +75,15 @@ def stream_minute_means(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def replay_minute_means(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw reading files replayed as a stream: closed one-minute means per site."""
+    """Raw reading files replayed as a stream: closed one-minute means per site.
+
+    Nearly every reading opens a window of its own, and all of them stay open until
+    the history is read. That state is kept on local disk.
+    """
     pin_utc(spark)
     raw = with_lateness(table_stream(spark, tables_dir, inputs.READINGS, READING_SCHEMA), "reading_ts")
-    out = run_to_table(spark, "replay_minute_means", windowed_mean(raw))
+    with rocksdb_state(spark):
+        out = run_to_table(spark, "replay_minute_means", windowed_mean(raw))
     return out.select("window", "site_id", "avg_consumption_kw")
 
 
