@@ -19,11 +19,10 @@ from meterflow.plans.incremental import table_exists
 from meterflow.plans.layers import (
     Warehouse,
     bronze_frame,
-    broadcastable,
+    daily_silver,
     features_frame,
     hourly_frame,
     rejected_frame,
-    silver_frame,
     with_empty_regions,
     write_gold,
 )
@@ -96,8 +95,7 @@ def silver_task(spark: SparkSession, database: str, wh: Warehouse) -> None:
     """Clean the bronze readings; invalid ones go to a table of their own."""
     bronze, sites = _inputs(spark, database, wh, "bronze_smart_meters", "site_reference")
     _replace(rejected_frame(bronze), database, wh, "silver_rejected")
-    silver = silver_frame(bronze, sites, broadcastable(sites)).hint("rebalance", *DATE_PARTS)
-    _replace(silver, database, wh, "silver_smart_meters")
+    _replace(daily_silver(bronze, sites).select(*SILVER_COLUMNS), database, wh, "silver_smart_meters")
 
 
 def gold_task(spark: SparkSession, database: str, wh: Warehouse) -> None:
