@@ -1,6 +1,9 @@
 """Readings are moved between tasks no more often than a step needs."""
 
 import tempfile
+from pathlib import Path
+
+import pyarrow.parquet as pq
 
 from meterflow.operators.cleaning import with_date_parts
 from meterflow.operators.merge import merge_rows
@@ -74,3 +77,11 @@ def test_replayed_history_keeps_its_windows_on_disk(spark, monkeypatch):
     readings(spark, ROWS).write.parquet(f"{path}/meter_readings.parquet")
     live.replay_minute_means(spark, path)
     assert providers == [ROCKSDB_PROVIDER] and spark.conf.get(key, None) == before
+
+
+def test_tables_are_stored_compactly(spark):
+    path = tempfile.mkdtemp(prefix="meterflow-codec-")
+    replace_table(readings(spark, ROWS).coalesce(1), f"{path}/t")
+    (file,) = Path(path, "t").glob("*.parquet")
+    assert pq.ParquetFile(file).metadata.row_group(0).column(0).compression == "ZSTD"
+    assert read_table(spark, f"{path}/t").count() == len(ROWS)
