@@ -10,6 +10,7 @@ from meterflow.operators.merge import merge_rows
 from meterflow.operators.quality import duplicate_report
 from meterflow.plans import forecasting, live
 from meterflow.plans.layers import Warehouse, daily_silver
+from meterflow.plans.runs import RunLog
 from meterflow.schemas import DATE_PARTS, READING_KEY
 from meterflow.sources import read_table, replace_table
 from meterflow.sources.tables import OPEN_FILES_KEY
@@ -85,3 +86,9 @@ def test_tables_are_stored_compactly(spark):
     (file,) = Path(path, "t").glob("*.parquet")
     assert pq.ParquetFile(file).metadata.row_group(0).column(0).compression == "ZSTD"
     assert read_table(spark, f"{path}/t").count() == len(ROWS)
+
+
+def test_a_log_without_runs_starts_no_python_worker(spark):
+    log = RunLog(spark, Warehouse(tempfile.mkdtemp(prefix="meterflow-log-"))).finished()
+    assert "ExistingRDD" not in plan_text(log) and log.count() == 0
+    assert log.columns[:2] == ["run_id", "run_at"]
