@@ -2,6 +2,7 @@
 
 import tempfile
 from pathlib import Path
+from unittest.mock import MagicMock
 
 import pyarrow.parquet as pq
 
@@ -12,8 +13,8 @@ from meterflow.plans import forecasting, live
 from meterflow.plans.layers import Warehouse, daily_silver
 from meterflow.plans.runs import RunLog
 from meterflow.schemas import DATE_PARTS, READING_KEY
-from meterflow.sources import read_table, replace_table
-from meterflow.sources.tables import OPEN_FILES_KEY
+from meterflow.sources import overwrite_partitions, read_table, replace_table, tables
+from meterflow.sources.tables import OPEN_FILES_KEY, SCAN_BYTES, SCAN_BYTES_KEY
 from meterflow.streaming.sinks import ROCKSDB_PROVIDER
 from tests.plans import plan_text
 from tests.rows import as_set, readings, sites, ts
@@ -92,3 +93,19 @@ def test_a_log_without_runs_starts_no_python_worker(spark):
     log = RunLog(spark, Warehouse(tempfile.mkdtemp(prefix="meterflow-log-"))).finished()
     assert "ExistingRDD" not in plan_text(log) and log.count() == 0
     assert log.columns[:2] == ["run_id", "run_at"]
+
+
+def test_tables_are_written_from_short_scans(spark, monkeypatch):
+    before, limits, writer = spark.conf.get(SCAN_BYTES_KEY), [], MagicMock()
+    writer.mode().option().save = lambda _: limits.append(spark.conf.get(SCAN_BYTES_KEY))
+    monkeypatch.setattr(tables, "_writer", lambda *_: writer)
+    rows = spark.range(1)
+    try:
+        for own_limit in ("128MB", "16m"):
+            spark.conf.set(SCAN_BYTES_KEY, own_limit)
+            replace_table(rows, "/made-up")
+            overwrite_partitions(rows, "/made-up", ("id",))
+            assert spark.conf.get(SCAN_BYTES_KEY) == own_limit
+    finally:
+        spark.conf.set(SCAN_BYTES_KEY, before)
+    assert limits == [str(SCAN_BYTES)] * 2 + [str(16 * 1024 * 1024)] * 2
