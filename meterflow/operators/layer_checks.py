@@ -30,12 +30,15 @@ def _repeats(df: DataFrame, keys) -> DataFrame:
 
 
 def _paired(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Groups of ``left`` with the count that each side gives them (NULL: absent)."""
+    """Groups of ``left`` with its summed count and that of ``right`` (NULL: absent).
+
+    Rows of both sides are stacked before they are grouped, so they move only once.
+    """
     none = F.lit(None).cast("long")
     stacked = left.select(*HOURLY_KEYS, F.col("n").alias("here"), none.alias("there")).union(
         right.select(*HOURLY_KEYS, none, F.col("n"))
     )
-    both = stacked.groupBy(*HOURLY_KEYS).agg(F.max("here").alias("here"), F.max("there").alias("there"))
+    both = stacked.groupBy(*HOURLY_KEYS).agg(F.sum("here").alias("here"), F.max("there").alias("there"))
     return both.where(F.col("here").isNotNull())
 
 
@@ -51,10 +54,11 @@ def check_layers(silver: DataFrame, hourly: DataFrame, features: DataFrame, site
     unknown = per_site.agg(
         F.sum("n").alias("checked"), F.sum(F.when(F.col("known").isNull(), F.col("n"))).alias("violations")
     )
+    one = F.lit(1).cast("long").alias("n")
     hour = F.date_trunc("hour", "reading_ts").alias("reading_hour")
-    silver_hours = silver.groupBy("site_id", "site_type", "region", hour).agg(F.count(F.lit(1)).alias("n"))
+    silver_hours = silver.select("site_id", "site_type", "region", hour, one)
     counted = hourly.select(*HOURLY_KEYS, F.col("nb_readings").alias("n"))
-    featured = features.select(*HOURLY_KEYS, F.lit(1).cast("long").alias("n"))
+    featured = features.select(*HOURLY_KEYS, one)
     rules = {
         "silver_in_range": _faults(silver, invalid_reading()),
         "silver_unique_key": _repeats(silver, READING_KEY),

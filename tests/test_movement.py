@@ -7,10 +7,11 @@ from unittest.mock import MagicMock
 import pyarrow.parquet as pq
 
 from meterflow.operators.cleaning import with_date_parts
+from meterflow.operators.layer_checks import check_layers
 from meterflow.operators.merge import merge_rows
 from meterflow.operators.quality import duplicate_report
 from meterflow.plans import forecasting, live
-from meterflow.plans.layers import Warehouse, daily_silver
+from meterflow.plans.layers import Warehouse, daily_silver, features_frame, hourly_frame
 from meterflow.plans.runs import RunLog
 from meterflow.schemas import DATE_PARTS, READING_KEY
 from meterflow.sources import overwrite_partitions, read_table, replace_table, tables
@@ -109,3 +110,13 @@ def test_tables_are_written_from_short_scans(spark, monkeypatch):
     finally:
         spark.conf.set(SCAN_BYTES_KEY, before)
     assert limits == [str(SCAN_BYTES)] * 2 + [str(16 * 1024 * 1024)] * 2
+
+
+def test_checking_hours_against_silver_moves_readings_once(spark):
+    listed = sites(spark, [("A", "home", "north", 1.0, None)])
+    silver = daily_silver(with_date_parts(readings(spark, ROWS)), listed).localCheckpoint()
+    hourly = hourly_frame(silver).localCheckpoint()
+    report = check_layers(silver, hourly, features_frame(hourly).localCheckpoint(), listed)
+    assert _moves(report.where("rule = 'hourly_matches_silver'")) == 1
+    found = as_set(report.where("rule LIKE '%match%'"), "rule", "checked", "violations")
+    assert found == [("features_match_hourly", 3, 0), ("hourly_matches_silver", 3, 0)]
