@@ -15,7 +15,15 @@ from meterflow.plans.layers import Warehouse, daily_silver, features_frame, hour
 from meterflow.plans.runs import RunLog
 from meterflow.schemas import DATE_PARTS, READING_KEY
 from meterflow.sources import overwrite_partitions, read_table, replace_table, tables
-from meterflow.sources.tables import OPEN_FILES_KEY, SCAN_BYTES, SCAN_BYTES_KEY
+from meterflow.sources.tables import (
+    OPEN_FILES_KEY,
+    SCAN_BYTES,
+    SCAN_BYTES_KEY,
+    SHUFFLE_BYTES,
+    SHUFFLE_BYTES_KEY,
+    SHUFFLE_PARTS,
+    SHUFFLE_PARTS_KEY,
+)
 from meterflow.streaming.sinks import ROCKSDB_PROVIDER
 from tests.plans import plan_text
 from tests.rows import as_set, readings, sites, ts
@@ -112,6 +120,17 @@ def test_tables_are_written_from_short_scans(spark, monkeypatch):
     assert limits == [str(SCAN_BYTES)] * 2 + [str(16 * 1024 * 1024)] * 2
 
 
+def test_tasks_that_write_tables_sort_few_rows(spark, monkeypatch):
+    keys, seen, writer = (SHUFFLE_BYTES_KEY, SHUFFLE_PARTS_KEY), [], MagicMock()
+    before = [spark.conf.get(k, None) for k in keys]
+    writer.mode().option().save = lambda _: seen.append([spark.conf.get(k) for k in keys])
+    monkeypatch.setattr(tables, "_writer", lambda *_: writer)
+    replace_table(spark.range(1), "/made-up")
+    overwrite_partitions(spark.range(1), "/made-up", ("id",))
+    assert seen == [[str(SHUFFLE_BYTES), str(SHUFFLE_PARTS)]] * 2
+    assert [spark.conf.get(k, None) for k in keys] == before
+
+
 def test_checking_hours_against_silver_moves_readings_once(spark):
     listed = sites(spark, [("A", "home", "north", 1.0, None)])
     silver = daily_silver(with_date_parts(readings(spark, ROWS)), listed).localCheckpoint()
