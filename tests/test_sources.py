@@ -1,6 +1,7 @@
 import datetime as dt
 import os
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -136,3 +137,13 @@ def test_catalog_tables_by_name(spark):
     name = "meterflow_test_sites_" + os.path.basename(os.path.dirname(path)).replace("-", "_")
     replace_table(df, path, name=name)
     assert as_set(scan_table(spark, name)) == [("A", 1.0)]
+
+
+def test_compaction_gives_every_file_a_task_of_its_own(spark):
+    root = tempfile.mkdtemp(prefix="meterflow-tasks-")
+    rows = spark.range(400).selectExpr("id % 20 AS part", "id AS site_id")
+    rows.repartition(2).write.partitionBy("part").parquet(f"{root}/in")
+    compact_partitions(spark.read.parquet(f"{root}/in"), f"{root}/out", ("part",), ("site_id",))
+    files = [f.name for f in Path(root, "out").rglob("*.parquet")]
+    assert len(files) == len({name.split("-")[1] for name in files}) == 20
+    assert spark.read.parquet(f"{root}/out").count() == 400
